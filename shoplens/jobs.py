@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators import flatten
-from shoplens.plans import reports
+from shoplens.plans import reports, traffic
 from shoplens.sources import read_sessions, sessions
 
 # The anchor product used when a co-purchase job is run without one.
@@ -153,3 +153,58 @@ def co_purchased_products_all_anchors(
 def conversion_funnel(spark: SparkSession, tables_dir: str, start="2017-01-01", end="2017-03-31") -> DataFrame:
     s = _sessions(spark, tables_dir, reports.FUNNEL_FIELDS)
     return reports.conversion_funnel(s, start, end)
+
+
+# Traffic ---------------------------------------------------------------------------
+
+
+def daily_traffic_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return traffic.daily_traffic_by_channel(_sessions(spark, tables_dir, traffic.DAILY_CHANNEL_FIELDS))
+
+
+def traffic_by_device(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return traffic.traffic_by_device(_sessions(spark, tables_dir, traffic.DEVICE_FIELDS))
+
+
+def traffic_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return traffic.traffic_by_country(_sessions(spark, tables_dir, traffic.COUNTRY_FIELDS))
+
+
+def new_vs_returning_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return traffic.new_vs_returning_visitors(_sessions(spark, tables_dir, traffic.VISITOR_TYPE_FIELDS))
+
+
+def session_length_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return traffic.session_length_histogram(_sessions(spark, tables_dir, traffic.SESSION_LENGTH_FIELDS))
+
+
+def time_on_site_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return traffic.time_on_site_percentiles(_sessions(spark, tables_dir, traffic.TIME_ON_SITE_FIELDS))
+
+
+def approx_time_on_site_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return traffic.approx_time_on_site_quantiles(_sessions(spark, tables_dir, ("totals.timeOnSite",)))
+
+
+def approx_distinct_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return traffic.approx_distinct_visitors(_sessions(spark, tables_dir, traffic.APPROX_VISITOR_FIELDS))
+
+
+def hourly_traffic_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return traffic.hourly_traffic_profile(_sessions(spark, tables_dir, traffic.HOURLY_FIELDS))
+
+
+def rolling_active_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return traffic.rolling_active_visitors(_sessions(spark, tables_dir, ()))
+
+
+def cumulative_daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return traffic.cumulative_daily_revenue(_sessions(spark, tables_dir, traffic.REVENUE_FIELDS))
+
+
+def daily_traffic_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return traffic.daily_traffic_anomalies(_sessions(spark, tables_dir, ()))
+
+
+def bot_visitor_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return traffic.bot_visitor_detection(_sessions(spark, tables_dir, traffic.BOT_FIELDS))
