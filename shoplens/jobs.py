@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators import flatten
-from shoplens.plans import reports, traffic
-from shoplens.sources import read_sessions, sessions
+from shoplens.plans import funnels, products, reports, traffic
+from shoplens.sources import read_catalog, read_sessions, sessions
 
 # The anchor product used when a co-purchase job is run without one.
 DEFAULT_ANCHOR = "Falcon Ceramic Beanie"
@@ -208,3 +208,70 @@ def daily_traffic_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def bot_visitor_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
     return traffic.bot_visitor_detection(_sessions(spark, tables_dir, traffic.BOT_FIELDS))
+
+
+# Products and catalog ---------------------------------------------------------------
+
+
+def _catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_catalog(spark, table_path(tables_dir, "product_catalog"))
+
+
+def revenue_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = _sessions(spark, tables_dir, products.REVENUE_BY_PRODUCT_FIELDS)
+    return products.revenue_by_product(s, _catalog(spark, tables_dir))
+
+
+def revenue_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = _sessions(spark, tables_dir, products.REVENUE_BY_CATEGORY_FIELDS)
+    return products.revenue_by_category(s, _catalog(spark, tables_dir))
+
+
+def top_products_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return products.top_products_per_month(_sessions(spark, tables_dir, products.TOP_PRODUCT_FIELDS))
+
+
+def top_sources_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return products.top_sources_per_month(_sessions(spark, tables_dir, products.TOP_SOURCE_FIELDS))
+
+
+def funnel_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return products.funnel_by_source(_sessions(spark, tables_dir, products.FUNNEL_BY_SOURCE_FIELDS))
+
+
+def unknown_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = _sessions(spark, tables_dir, products.UNKNOWN_PRODUCT_FIELDS)
+    return products.unknown_products(s, _catalog(spark, tables_dir))
+
+
+def catalog_price_deviation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = _sessions(spark, tables_dir, products.PRICE_FIELDS)
+    return products.catalog_price_deviation(s, _catalog(spark, tables_dir))
+
+
+def catalog_name_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = _sessions(spark, tables_dir, products.NAME_FIELDS)
+    return products.catalog_name_mismatches(s, _catalog(spark, tables_dir))
+
+
+def approx_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return products.approx_top_products(_sessions(spark, tables_dir, products.VIEW_FIELDS))
+
+
+def product_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return products.product_similarity(_sessions(spark, tables_dir, products.VIEW_FIELDS))
+
+
+# Funnels ---------------------------------------------------------------------------------
+
+
+def ordered_session_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return funnels.ordered_session_funnel(_sessions(spark, tables_dir, funnels.ORDERED_FUNNEL_FIELDS))
+
+
+def cart_abandonment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return funnels.cart_abandonment(_sessions(spark, tables_dir, funnels.CART_FIELDS))
+
+
+def checkout_step_dropoff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return funnels.checkout_step_dropoff(_sessions(spark, tables_dir, funnels.CHECKOUT_FIELDS))
