@@ -11,9 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.operators import flatten
-from shoplens.plans import funnels, products, reports, traffic
-from shoplens.sources import read_catalog, read_sessions, sessions
+from shoplens.operators import flatten, hit_log
+from shoplens.operators.storage import new_output_dir
+from shoplens.plans import funnels, pages, products, quality, reports, traffic, visitors
+from shoplens.sources import read_catalog, read_hit_log, read_sessions, sessions
 
 # The anchor product used when a co-purchase job is run without one.
 DEFAULT_ANCHOR = "Falcon Ceramic Beanie"
@@ -275,3 +276,101 @@ def cart_abandonment(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def checkout_step_dropoff(spark: SparkSession, tables_dir: str) -> DataFrame:
     return funnels.checkout_step_dropoff(_sessions(spark, tables_dir, funnels.CHECKOUT_FIELDS))
+
+
+# Visitors --------------------------------------------------------------------------------
+
+
+def visitor_lifetime_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return visitors.visitor_lifetime_value(_sessions(spark, tables_dir, visitors.LIFETIME_FIELDS))
+
+
+def first_visit_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return visitors.first_visit_cohort_retention(_sessions(spark, tables_dir, ()))
+
+
+def repeat_purchase_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return visitors.repeat_purchase_rate(_sessions(spark, tables_dir, ("totals.transactions",)))
+
+
+def time_to_first_purchase(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return visitors.time_to_first_purchase(_sessions(spark, tables_dir, visitors.TIME_TO_PURCHASE_FIELDS))
+
+
+def first_last_touch_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return visitors.first_last_touch_attribution(_sessions(spark, tables_dir, visitors.ATTRIBUTION_FIELDS))
+
+
+def visitor_rfm_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return visitors.visitor_rfm_scores(_sessions(spark, tables_dir, visitors.RFM_FIELDS))
+
+
+# Pages -------------------------------------------------------------------------------------
+
+
+def landing_page_bounce_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pages.landing_page_bounce_rate(_sessions(spark, tables_dir, pages.PAGE_FIELDS + ("totals.bounces",)))
+
+
+def exit_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pages.exit_pages(_sessions(spark, tables_dir, pages.PAGE_FIELDS))
+
+
+def page_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pages.page_transitions(_sessions(spark, tables_dir, pages.PAGE_FIELDS))
+
+
+def page_rank_of_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pages.page_rank_of_pages(_sessions(spark, tables_dir, pages.PAGE_FIELDS))
+
+
+# Data quality ----------------------------------------------------------------------------------
+
+
+def validate_sessions(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None) -> DataFrame:
+    """Rule violations per rule; offending rows go to ``quarantine_path`` (a new shared folder by default)."""
+    quarantine_path = quarantine_path or new_output_dir(spark, "session-quarantine")
+    s = _sessions(spark, tables_dir, quality.VALIDATION_FIELDS)
+    return quality.validate_sessions(spark, s, quarantine_path)
+
+
+def reconcile_session_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.reconcile_session_revenue(_sessions(spark, tables_dir, quality.RECONCILE_FIELDS))
+
+
+def late_export_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.late_export_report(_sessions(spark, tables_dir, ()))
+
+
+# Hit log -------------------------------------------------------------------------------------------
+
+
+def _hit_log(spark: SparkSession, tables_dir: str, fields=None) -> DataFrame:
+    return read_hit_log(spark, table_path(tables_dir, "hit_log"), fields)
+
+
+def dedupe_hit_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The hit log with resent and doubled copies removed (first received copy kept)."""
+    return hit_log.first_received(_hit_log(spark, tables_dir))
+
+
+def late_hit_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return hit_log.late_hit_report(_hit_log(spark, tables_dir, ["hit_uuid", "hit_ts", "received_at"]))
+
+
+def sessionize_hit_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Visits of the deduplicated hit log, cut at 30 minutes of inactivity per client."""
+    return hit_log.sessionize(hit_log.first_received(_hit_log(spark, tables_dir, SESSIONIZE_FIELDS)))
+
+
+SESSIONIZE_FIELDS = [
+    "client_id",
+    "hit_uuid",
+    "hit_ts",
+    "received_at",
+    "hit_type",
+    "revenue_micros",
+    "transaction_id",
+    "source",
+    "medium",
+]
