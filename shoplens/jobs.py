@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators import flatten, hit_log
 from shoplens.operators.storage import new_output_dir
-from shoplens.plans import funnels, pages, products, quality, reports, traffic, visitors
+from shoplens.plans import baskets, funnels, pages, products, quality, refresh, reports, traffic, visitors
+from shoplens.streaming import hits as hit_streams
+from shoplens.streaming import sessions as session_streams
 from shoplens.sources import read_catalog, read_hit_log, read_sessions, sessions
 
 # The anchor product used when a co-purchase job is run without one.
@@ -374,3 +376,82 @@ SESSIONIZE_FIELDS = [
     "source",
     "medium",
 ]
+
+
+# Baskets ---------------------------------------------------------------------------------------------
+
+
+def basket_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return baskets.basket_pairs(_sessions(spark, tables_dir, baskets.ORDER_FIELDS))
+
+
+def association_rules(spark: SparkSession, tables_dir: str, min_orders: int = 5) -> DataFrame:
+    return baskets.association_rules(_sessions(spark, tables_dir, baskets.ORDER_FIELDS), min_orders)
+
+
+def frequent_itemsets(spark: SparkSession, tables_dir: str, min_orders: int = 10) -> DataFrame:
+    return baskets.frequent_itemsets(_sessions(spark, tables_dir, baskets.ORDER_FIELDS), min_orders)
+
+
+# Loads, refreshes and streams --------------------------------------------------------------------------
+
+
+def ingest_session_exports(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Validate the session export and write curated and quarantine tables (under a new shared folder by default)."""
+    root = output_dir or new_output_dir(spark, "session-ingest")
+    return session_streams.ingest_session_exports(
+        spark, table_path(tables_dir, "ga_sessions"), f"{root}/curated", f"{root}/quarantine"
+    )
+
+
+def refresh_reports(
+    spark: SparkSession, tables_dir: str, output_root: str | None = None, anchor: str = DEFAULT_ANCHOR
+) -> DataFrame:
+    """Recompute the eight core reports into ``output_root`` (a new shared folder by default)."""
+    root = output_root or new_output_dir(spark, "reports")
+    return refresh.refresh_reports(spark, table_path(tables_dir, "ga_sessions"), root, anchor)
+
+
+def _hit_stream_paths(spark: SparkSession, tables_dir: str, name: str) -> hit_streams.StreamPaths:
+    root = new_output_dir(spark, name)
+    return hit_streams.StreamPaths(
+        source=tables_dir, output=f"{root}/output", checkpoint=f"{root}/checkpoint", file_glob="hit_log*.parquet"
+    )
+
+
+def ingest_hit_log_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the hit log into a deduplicated table partitioned by UTC hit day, and read it back."""
+    paths = _hit_stream_paths(spark, tables_dir, "hit-log-ingest")
+    hit_streams.ingest_hit_log(spark, paths)
+    return hit_streams.read_ingested_hits(spark, paths.output)
+
+
+def streaming_hourly_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the hit log into hourly counts and read the current result."""
+    paths = _hit_stream_paths(spark, tables_dir, "hourly-hits")
+    hit_streams.hourly_hits(spark, paths)
+    return hit_streams.read_hourly_hits(spark, paths.output)
+
+
+def streaming_conversion_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the hit log into daily view, cart and purchase counts and read the current result."""
+    paths = _hit_stream_paths(spark, tables_dir, "daily-funnel")
+    hit_streams.daily_funnel(spark, paths)
+    return hit_streams.read_daily_funnel(spark, paths.output)
+
+
+def streaming_hit_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the hit log into closed visits, then close the visits still open at the end of the input."""
+    paths = _hit_stream_paths(spark, tables_dir, "hit-visits")
+    late = new_output_dir(spark, "late-hits")
+    hit_streams.visits(spark, paths, f"{late}/output", f"{late}/checkpoint")
+    return hit_streams.read_visits(spark, paths.output, _hit_log(spark, tables_dir, SESSIONIZE_FIELDS))
+
+
+def streaming_monthly_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the session exports into current per-session totals and read the monthly result."""
+    root = new_output_dir(spark, "monthly-traffic-stream")
+    session_streams.monthly_traffic_stream(
+        spark, tables_dir, f"{root}/output", f"{root}/checkpoint", file_glob="ga_sessions*.parquet"
+    )
+    return session_streams.read_monthly_traffic(spark, f"{root}/output")
