@@ -86,7 +86,7 @@ def page_rank(
     nodes: DataFrame,
     edges: DataFrame,
     damping: float = 0.85,
-    tolerance: float = 1e-12,
+    tolerance: float = 1e-11,
     max_iterations: int = 200,
     checkpoint_every: int = 5,
 ) -> DataFrame:
@@ -109,25 +109,29 @@ def page_rank(
         .select("src", "dst", (F.col("weight") / F.col("out")).alias("share"))
         .checkpoint()
     )
-    dangling_pages = nodes.join(out.withColumnRenamed("src", "page"), "page", "left_anti").checkpoint()
-    ranks = nodes.select("page", F.lit(1.0 / n).alias("rank")).checkpoint()
+    flagged = nodes.join(out.select(F.col("src").alias("page"), F.lit(False).alias("has_out")), "page", "left").select(
+        "page", F.col("has_out").isNull().alias("dangling")
+    )
+    ranks = flagged.withColumn("rank", F.lit(1.0 / n)).checkpoint()
+    dangling = ranks.agg(F.sum(F.when(F.col("dangling"), F.col("rank")))).first()[0] or 0.0
     for step in range(1, max_iterations + 1):
-        dangling = dangling_pages.join(ranks, "page").agg(F.sum("rank")).first()[0] or 0.0
         base = (1.0 - damping) / n + damping * dangling / n
         contributions = (
-            links.join(ranks.withColumnRenamed("page", "src"), "src")
+            links.join(ranks.select(F.col("page").alias("src"), "rank"), "src")
             .groupBy(F.col("dst").alias("page"))
             .agg(F.sum(F.col("rank") * F.col("share")).alias("c"))
         )
-        new = nodes.join(contributions, "page", "left").select(
-            "page", (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("rank")
+        new = ranks.select("page", "dangling", F.col("rank").alias("old")).join(contributions, "page", "left").select(
+            "page", "dangling", "old", (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("rank")
         )
-        if step % checkpoint_every == 0:
-            new = new.checkpoint()
-        change = new.join(ranks.withColumnRenamed("rank", "old"), "page").agg(
-            F.sum(F.abs(F.col("rank") - F.col("old")))
-        ).first()[0]
-        ranks = new
+        new = new.checkpoint() if step % checkpoint_every == 0 else new.persist()
+        # One small job per step: the L1 change and the dangling mass for the next step.
+        change, dangling = new.agg(
+            F.sum(F.abs(F.col("rank") - F.col("old"))), F.sum(F.when(F.col("dangling"), F.col("rank")))
+        ).first()
+        dangling = dangling or 0.0
+        ranks.unpersist()
+        ranks = new.drop("old")
         if change is not None and change < tolerance:
             break
     return ranks.select(F.col("page").alias("page_path"), "rank")

@@ -54,7 +54,7 @@ def validate_sessions(spark: SparkSession, sessions: DataFrame, quarantine_path:
     counts are read back from it, so they always describe what was written.
     All five rules are reported, with 0 where nothing broke them.
     """
-    violations(sessions).write.mode("overwrite").partitionBy("rule").parquet(quarantine_path)
+    violations(sessions).hint("rebalance", "rule").write.mode("overwrite").partitionBy("rule").parquet(quarantine_path)
     written = spark.read.parquet(quarantine_path).groupBy("rule").agg(F.count(F.lit(1)).alias("violations"))
     rules = spark.createDataFrame([(r,) for r in RULES], "rule string")
     return rules.join(written, "rule", "left").select("rule", F.coalesce("violations", F.lit(0)).alias("violations"))
