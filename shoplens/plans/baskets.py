@@ -12,8 +12,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.operators.flatten import explode_hits, explode_products
-from shoplens.operators.versions import final_sessions
+from shoplens.operators.summaries import collect_products, final_summaries
 from shoplens.plans.reports import PURCHASE
 
 ORDER_FIELDS = (
@@ -26,17 +25,18 @@ ORDER_FIELDS = (
 
 def order_items(sessions: DataFrame) -> DataFrame:
     """Distinct ``(order, sku)`` rows of paid product rows on purchase hits with a transaction id."""
-    rows = explode_products(explode_hits(final_sessions(sessions)))
-    return (
-        rows.where(
-            (F.col("hit.eCommerceAction.action_type") == PURCHASE)
-            & F.col("hit.transaction.transactionId").isNotNull()
-            & F.col("product.productSKU").isNotNull()
-            & F.col("product.productRevenue").isNotNull()
+    def keep(h, p):
+        return (
+            (h["eCommerceAction"]["action_type"] == PURCHASE)
+            & h["transaction"]["transactionId"].isNotNull()
+            & p["productSKU"].isNotNull()
+            & p["productRevenue"].isNotNull()
         )
-        .select(F.col("hit.transaction.transactionId").alias("order"), F.col("product.productSKU").alias("sku"))
-        .distinct()
+
+    items = collect_products(
+        keep, {"order": lambda h, p: h["transaction"]["transactionId"], "sku": lambda h, p: p["productSKU"]}
     )
+    return final_summaries(sessions, None, None, items.alias("items")).select(F.inline("items")).distinct()
 
 
 def _pairs(items: DataFrame) -> DataFrame:

@@ -1,9 +1,9 @@
 """Session-level funnels: ordered steps, cart abandonment and checkout steps.
 
 Each session's flags are computed from its own hits array with higher-order
-functions (``filter``, ``exists``, ``aggregate``), so the per-session work runs
-inside the scan's tasks and the only shuffle is the final monthly
-aggregation, with partial counts on the map side.
+functions (``filter``, ``exists``, ``aggregate``) inside the scan's tasks,
+before final versions are chosen, so that shuffle carries a few flags per
+session; the monthly aggregation then combines partial counts map-side.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions import micros_to_units, month_label, rounded_percent
-from shoplens.operators.versions import final_sessions
+from shoplens.operators.summaries import final_summaries
 from shoplens.plans.reports import ADD_TO_CART, CHECKOUT, PRODUCT_VIEW, PURCHASE
 
 ORDERED_FUNNEL_FIELDS = ("hits.hitNumber", "hits.eCommerceAction.action_type", "hits.product.productRevenue")
@@ -42,11 +42,14 @@ def ordered_session_funnel(sessions: DataFrame) -> DataFrame:
     increasing hit numbers. Taking, for each step, the earliest qualifying hit
     after the previous step's hit decides this exactly.
     """
-    view = _first_step_after(None, lambda h: _action(h) == PRODUCT_VIEW)
-    s = final_sessions(sessions).select(month_label("session_date").alias("month"), view.alias("t1"), "hits")
-    s = s.withColumn("t2", _first_step_after(F.col("t1"), lambda h: _action(h) == ADD_TO_CART))
-    s = s.withColumn("t3", _first_step_after(F.col("t2"), lambda h: _action(h) == CHECKOUT))
-    s = s.withColumn("t4", _first_step_after(F.col("t3"), lambda h: (_action(h) == PURCHASE) & _has_paid_product(h)))
+    t1 = _first_step_after(None, lambda h: _action(h) == PRODUCT_VIEW)
+    t2 = _first_step_after(t1, lambda h: _action(h) == ADD_TO_CART)
+    t3 = _first_step_after(t2, lambda h: _action(h) == CHECKOUT)
+    t4 = _first_step_after(t3, lambda h: (_action(h) == PURCHASE) & _has_paid_product(h))
+    steps = F.struct(t1.alias("t1"), t2.alias("t2"), t3.alias("t3"), t4.alias("t4"))
+    s = final_summaries(sessions, None, None, steps.alias("steps")).select(
+        month_label("session_date").alias("month"), "steps.*"
+    )
     return s.groupBy("month").agg(
         F.count(F.lit(1)).alias("sessions"),
         F.count("t1").alias("viewed"),
@@ -82,12 +85,9 @@ def cart_abandonment(sessions: DataFrame) -> DataFrame:
     """Per month: sessions with an add-to-cart hit, those without any paid product row, and their cart value."""
     is_cart = F.coalesce(F.exists("hits", lambda h: _action(h) == ADD_TO_CART), F.lit(False))
     is_buying = F.coalesce(F.exists("hits", _has_paid_product), F.lit(False))
-    s = final_sessions(sessions).select(
-        month_label("session_date").alias("month"),
-        is_cart.alias("cart"),
-        is_buying.alias("buying"),
-        _cart_value().alias("value"),
-    ).where(F.col("cart"))
+    s = final_summaries(
+        sessions, None, None, is_cart.alias("cart"), is_buying.alias("buying"), _cart_value().alias("value")
+    ).select(month_label("session_date").alias("month"), "cart", "buying", "value").where(F.col("cart"))
     abandoned = ~F.col("buying")
     return (
         s.groupBy("month")
@@ -118,8 +118,8 @@ def checkout_step_dropoff(sessions: DataFrame) -> DataFrame:
             F.lit(False),
         )
 
-    s = final_sessions(sessions).select(
-        month_label("session_date").alias("month"), *[at_step(k).alias(f"s{k}") for k in CHECKOUT_STEPS]
+    s = final_summaries(sessions, None, None, *[at_step(k).alias(f"s{k}") for k in CHECKOUT_STEPS]).select(
+        month_label("session_date").alias("month"), *[f"s{k}" for k in CHECKOUT_STEPS]
     )
     months = s.groupBy("month").agg(
         *[F.count(F.when(F.col(f"s{k}"), F.lit(1))).alias(f"s{k}") for k in CHECKOUT_STEPS]

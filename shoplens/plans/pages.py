@@ -1,8 +1,9 @@
 """Page navigation reports: landing and exit pages, page-to-page transitions and PageRank.
 
 Landing pages, exit pages and transitions are read from each session's own
-hits array with higher-order functions, so no shuffle is needed to order a
-session's hits. PageRank iterates joins over the transition graph, which has
+hits array with higher-order functions, before final versions are chosen, so
+no shuffle is needed to order a session's hits and the version shuffle
+carries only the (hit number, path) pairs of page hits. PageRank iterates joins over the transition graph, which has
 one row per (page, next page) pair, and checkpoints to cut the lineage.
 """
 
@@ -12,8 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions import rounded_percent
-from shoplens.operators.flatten import explode_hits
-from shoplens.operators.versions import final_sessions
+from shoplens.operators.summaries import final_summaries
 
 PAGE_FIELDS = ("hits.hitNumber", "hits.type", "hits.page.pagePath")
 
@@ -28,10 +28,8 @@ def _page_hits() -> Column:
 
 def landing_page_bounce_rate(sessions: DataFrame) -> DataFrame:
     """Sessions, bounces and bounce rate per landing page (path of the first PAGE hit)."""
-    s = final_sessions(sessions).select(
-        F.element_at(_page_hits(), 1)["path"].alias("landing_page"),
-        F.size(_page_hits()).alias("pages"),
-        F.col("totals.bounces").alias("bounces"),
+    s = final_summaries(sessions, None, None, _page_hits().alias("p"), F.col("totals.bounces").alias("bounces")).select(
+        F.element_at("p", 1)["path"].alias("landing_page"), F.size("p").alias("pages"), "bounces"
     ).where(F.col("pages") > 0)
     return (
         s.groupBy("landing_page")
@@ -42,17 +40,17 @@ def landing_page_bounce_rate(sessions: DataFrame) -> DataFrame:
 
 def exit_pages(sessions: DataFrame) -> DataFrame:
     """Sessions ending on each page path, its page views over all sessions, and the exit rate."""
-    final = final_sessions(sessions)
+    all_pages = F.transform(F.filter("hits", lambda h: h["type"] == "PAGE"), lambda h: h["page"]["pagePath"])
+    final = final_summaries(sessions, None, None, _page_hits().alias("p"), all_pages.alias("all_pages"))
     exits = (
-        final.select(F.element_at(_page_hits(), -1)["path"].alias("page_path"), F.size(_page_hits()).alias("pages"))
+        final.select(F.element_at("p", -1)["path"].alias("page_path"), F.size("p").alias("pages"))
         .where(F.col("pages") > 0)
         .groupBy("page_path")
         .agg(F.count(F.lit(1)).alias("exits"))
     )
     views = (
-        explode_hits(final)
-        .where(F.col("hit.type") == "PAGE")
-        .groupBy(F.col("hit.page.pagePath").alias("page_path"))
+        final.select(F.explode("all_pages").alias("page_path"))
+        .groupBy("page_path")
         .agg(F.count(F.lit(1)).alias("pageviews"))
     )
     return exits.join(views, exits["page_path"].eqNullSafe(views["page_path"]), "left").select(
@@ -62,7 +60,7 @@ def exit_pages(sessions: DataFrame) -> DataFrame:
 
 def transition_rows(sessions: DataFrame) -> DataFrame:
     """One row per consecutive pair of PAGE hits in each final session: ``fullVisitorId, visitId, from_page, to_page``."""
-    s = final_sessions(sessions).select("fullVisitorId", "visitId", _page_hits().alias("pages"))
+    s = final_summaries(sessions, None, None, _page_hits().alias("pages"))
     pairs = F.transform(
         F.sequence(F.lit(1), F.size("pages") - 1),
         lambda i: F.struct(
@@ -144,9 +142,9 @@ def page_rank_of_pages(sessions: DataFrame) -> DataFrame:
         .where(F.col("from_page").isNotNull() & F.col("to_page").isNotNull())
         .select(F.col("from_page").alias("src"), F.col("to_page").alias("dst"), F.col("transitions").alias("weight"))
     )
-    pages = (
-        explode_hits(final_sessions(sessions))
-        .where((F.col("hit.type") == "PAGE") & F.col("hit.page.pagePath").isNotNull())
-        .select(F.col("hit.page.pagePath").alias("page"))
+    paths = F.filter(
+        F.transform(F.filter("hits", lambda h: h["type"] == "PAGE"), lambda h: h["page"]["pagePath"]),
+        lambda path: path.isNotNull(),
     )
+    pages = final_summaries(sessions, None, None, paths.alias("paths")).select(F.explode("paths").alias("page"))
     return page_rank(pages, edges)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions import day_label
-from shoplens.operators.versions import final_sessions
+from shoplens.operators.summaries import final_summaries
 
 VALIDATION_FIELDS = (
     "date",
@@ -77,13 +77,9 @@ def _paid_revenue() -> Column:
 
 def reconcile_session_revenue(sessions: DataFrame) -> DataFrame:
     """Final sessions whose stated transaction revenue differs from the sum of their paid product rows."""
-    s = final_sessions(sessions).select(
-        "fullVisitorId",
-        "visitId",
-        "session_date",
-        F.col("totals.transactionRevenue").alias("stated_revenue"),
-        _paid_revenue().alias("paid_revenue"),
-    )
+    s = final_summaries(
+        sessions, None, None, F.col("totals.transactionRevenue").alias("stated_revenue"), _paid_revenue().alias("paid_revenue")
+    ).select("fullVisitorId", "visitId", "session_date", "stated_revenue", "paid_revenue")
     return s.where(~F.col("stated_revenue").eqNullSafe(F.col("paid_revenue"))).withColumn(
         "difference", F.col("stated_revenue") - F.col("paid_revenue")
     )

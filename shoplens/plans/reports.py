@@ -18,7 +18,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions import day_label, micros_to_units, month_label, ratio, rounded_percent, rounded_units_per, week_label
-from shoplens.operators.flatten import explode_hits, explode_products
+from shoplens.operators.summaries import (
+    any_product,
+    collect_products,
+    count_products,
+    final_summaries,
+    paid,
+    sum_products,
+    unpaid,
+)
 from shoplens.operators.versions import final_sessions
 from shoplens.sources.sessions import in_range
 
@@ -43,10 +51,6 @@ def _month() -> Column:
     return month_label("session_date").alias("month")
 
 
-def _paid() -> Column:
-    return F.col("product.productRevenue").isNotNull()
-
-
 # R1 ----------------------------------------------------------------------------
 
 MONTHLY_TRAFFIC_FIELDS = ("totals.visits", "totals.pageviews", "totals.transactions")
@@ -100,21 +104,24 @@ REVENUE_BY_SOURCE_FIELDS = ("trafficSource.source", "hits.product.productRevenue
 def revenue_by_source(sessions: DataFrame, start="2017-06-01", end="2017-06-30") -> DataFrame:
     """Paid product revenue per source, per month and per Monday-based week, in currency units.
 
-    Both period families come from one scan: each paid row is tagged with its
-    month and its week label, and a single aggregation keyed on
+    Each session is reduced to its source and paid revenue before versions are
+    chosen. Both period families come from one pass: each paying session is
+    tagged with its month and its week label, and one aggregation keyed on
     ``(time_type, time, source)`` sums them, with map-side partial sums.
     """
-    paid = explode_products(explode_hits(final_in_range(sessions, start, end))).where(_paid())
+    s = final_summaries(
+        sessions,
+        start,
+        end,
+        F.col("trafficSource.source").alias("source"),
+        sum_products(lambda h, p: p["productRevenue"], paid).alias("revenue_micros"),
+    ).where(F.col("revenue_micros").isNotNull())
     periods = F.array(
         F.struct(F.lit("month").alias("time_type"), month_label("session_date").alias("time")),
         F.struct(F.lit("week").alias("time_type"), week_label("session_date").alias("time")),
     )
     return (
-        paid.select(
-            F.inline(periods),
-            F.col("trafficSource.source").alias("source"),
-            F.col("product.productRevenue").alias("revenue_micros"),
-        )
+        s.select(F.inline(periods), "source", "revenue_micros")
         .groupBy("time_type", "time", "source")
         .agg(micros_to_units(F.sum("revenue_micros")).alias("revenue"))
     )
@@ -128,15 +135,16 @@ PURCHASER_FIELDS = (
     "totals.transactions",
     "hits.product.productRevenue",
 )
+GRAINS = ("product", "session")
 
 
 def _side_averages(tagged: DataFrame, value: str, sides: tuple[str, ...]) -> DataFrame:
-    """Per month and side: sum of ``value`` over rows / distinct visitors among those rows.
+    """Per month and side: sum of ``value`` / distinct visitors among the side's sessions.
 
-    Rows are first summed per (month, side, visitor), which is a map-side
-    combinable aggregation, so a visitor holding a large share of all sessions
-    arrives at the shuffle as one row per map task. The second aggregation then
-    counts those visitor rows per month, which is the exact distinct count.
+    Values are first summed per (month, side, visitor), a map-side combinable
+    aggregation, so a visitor holding a large share of all sessions arrives at
+    the shuffle as one row per map task. The second aggregation counts those
+    visitor rows per month, which is the exact distinct count.
     """
     per_visitor = tagged.groupBy("month", "side", "fullVisitorId").agg(F.sum(value).alias("v"))
     aggs = []
@@ -147,61 +155,42 @@ def _side_averages(tagged: DataFrame, value: str, sides: tuple[str, ...]) -> Dat
     return per_visitor.groupBy("month").agg(*aggs)
 
 
-def _purchaser_product_rows(sessions: DataFrame, start, end) -> DataFrame:
-    rows = explode_products(explode_hits(final_in_range(sessions, start, end)))
-    return rows.select(
-        _month(),
-        "fullVisitorId",
-        F.col("totals.visits").alias("visits"),
-        F.col("totals.pageviews").alias("pageviews"),
-        F.col("totals.transactions").alias("transactions"),
-        F.col("product.productRevenue").alias("revenue_micros"),
-    )
+def purchaser_sessions(sessions: DataFrame, start, end, grain: str) -> DataFrame:
+    """Final sessions tagged ``side`` = ``buyer`` / ``other`` with their ``weight``.
 
-
-def _session_has_paid_row() -> Column:
-    return F.exists(
-        "hits",
-        lambda hit: F.exists(hit["product"], lambda p: p["productRevenue"].isNotNull()),
-    )
-
-
-def _session_has_unpaid_row() -> Column:
-    return F.exists(
-        "hits",
-        lambda hit: F.exists(hit["product"], lambda p: p["productRevenue"].isNull()),
-    )
-
-
-def _session_paid_revenue() -> Column:
-    """Sum of the non-NULL ``productRevenue`` over all products of all hits (0 if none).
-
-    NULL product arrays and NULL revenues add 0; flattening first would turn the
-    whole session NULL as soon as one hit had a NULL product array.
+    A buyer session has ``transactions >= 1`` and paid product rows; an other
+    session has NULL transactions and unpaid product rows. With
+    ``grain="product"`` a session weighs as many as its qualifying product rows
+    (it counts once per row, like the unnested original); with
+    ``grain="session"`` it weighs 1. Sessions on neither side are dropped.
     """
-    zero = F.lit(0).cast("long")
-    return F.aggregate(
-        "hits",
-        zero,
-        lambda acc, hit: acc
-        + F.coalesce(
-            F.aggregate(hit["product"], zero, lambda a, p: a + F.coalesce(p["productRevenue"], zero)),
-            zero,
-        ),
-    )
-
-
-def _purchaser_sessions(sessions: DataFrame, start, end) -> DataFrame:
-    return final_in_range(sessions, start, end).select(
-        _month(),
+    if grain not in GRAINS:
+        raise ValueError(f"grain must be one of {GRAINS}, got {grain!r}")
+    s = final_summaries(
+        sessions,
+        start,
+        end,
         "fullVisitorId",
         F.col("totals.visits").alias("visits"),
         F.col("totals.pageviews").alias("pageviews"),
         F.col("totals.transactions").alias("transactions"),
-        _session_has_paid_row().alias("has_paid"),
-        _session_has_unpaid_row().alias("has_unpaid"),
-        _session_paid_revenue().alias("revenue_micros"),
+        count_products(paid).alias("paid_rows"),
+        count_products(unpaid).alias("unpaid_rows"),
+        sum_products(lambda h, p: p["productRevenue"], paid).alias("revenue_micros"),
     )
+    buyer = (F.col("transactions") >= 1) & (F.col("paid_rows") > 0)
+    other = F.col("transactions").isNull() & (F.col("unpaid_rows") > 0)
+    rows = F.when(buyer, F.col("paid_rows")).otherwise(F.col("unpaid_rows"))
+    return s.select(
+        _month(),
+        "fullVisitorId",
+        "visits",
+        "pageviews",
+        "transactions",
+        "revenue_micros",
+        F.when(buyer, F.lit("buyer")).when(other, F.lit("other")).alias("side"),
+        (rows if grain == "product" else F.lit(1).cast("long")).alias("weight"),
+    ).where(F.col("side").isNotNull())
 
 
 def pageviews_by_purchaser_type(
@@ -209,31 +198,16 @@ def pageviews_by_purchaser_type(
 ) -> DataFrame:
     """Average page views per visitor, purchasers against non-purchasers, per month.
 
-    ``grain="product"`` (default): purchaser rows are paid product rows of
-    sessions with ``transactions >= 1``; non-purchaser rows are unpaid product
-    rows of sessions with NULL transactions; a session adds its page views once
-    per such row. ``grain="session"``: the same sessions qualify, each adding
-    its page views once. Months without purchasers are absent; the
-    non-purchaser column is NULL when a month has none.
+    Each side is the sum of the sessions' page views (times their weight, see
+    ``purchaser_sessions``) over the distinct visitors on that side. Months
+    without purchasers are absent; the non-purchaser column is NULL when a
+    month has none. NULL page views are skipped.
     """
-    if grain == "product":
-        rows = _purchaser_product_rows(sessions, start, end)
-        purchaser = F.col("revenue_micros").isNotNull() & (F.col("transactions") >= 1)
-        non_purchaser = F.col("revenue_micros").isNull() & F.col("transactions").isNull()
-    elif grain == "session":
-        rows = _purchaser_sessions(sessions, start, end)
-        purchaser = F.coalesce(F.col("has_paid"), F.lit(False)) & (F.col("transactions") >= 1)
-        non_purchaser = F.coalesce(F.col("has_unpaid"), F.lit(False)) & F.col("transactions").isNull()
-    else:
-        raise ValueError(f"grain must be 'product' or 'session', got {grain!r}")
-    tagged = rows.select(
-        "month",
-        "fullVisitorId",
-        "pageviews",
-        F.when(purchaser, F.lit("buyer")).when(non_purchaser, F.lit("other")).alias("side"),
-    ).where(F.col("side").isNotNull())
+    tagged = purchaser_sessions(sessions, start, end, grain).withColumn(
+        "value", F.col("pageviews") * F.col("weight")
+    )
     return (
-        _side_averages(tagged, "pageviews", ("buyer", "other"))
+        _side_averages(tagged, "value", ("buyer", "other"))
         .where(F.col("buyer_visitors") > 0)
         .select(
             "month",
@@ -251,19 +225,13 @@ def transactions_per_purchaser(
     ``grain="product"`` adds a session's transactions once per paid product row;
     ``grain="session"`` once per purchasing session.
     """
-    if grain == "product":
-        rows = _purchaser_product_rows(sessions, start, end).where(
-            F.col("revenue_micros").isNotNull() & (F.col("transactions") >= 1)
-        )
-    elif grain == "session":
-        rows = _purchaser_sessions(sessions, start, end).where(
-            F.coalesce(F.col("has_paid"), F.lit(False)) & (F.col("transactions") >= 1)
-        )
-    else:
-        raise ValueError(f"grain must be 'product' or 'session', got {grain!r}")
-    tagged = rows.select("month", "fullVisitorId", "transactions", F.lit("buyer").alias("side"))
+    tagged = (
+        purchaser_sessions(sessions, start, end, grain)
+        .where(F.col("side") == "buyer")
+        .withColumn("value", F.col("transactions") * F.col("weight"))
+    )
     return (
-        _side_averages(tagged, "transactions", ("buyer",))
+        _side_averages(tagged, "value", ("buyer",))
         .where(F.col("buyer_visitors") > 0)
         .select("month", ratio("buyer_sum", "buyer_visitors").alias("avg_total_transactions_per_user"))
     )
@@ -277,21 +245,15 @@ def average_purchase_revenue(
     ``grain="product"`` divides summed paid revenue by the number of paid product
     rows whose session has non-NULL visits (per row, whatever the column name
     says); ``grain="session"`` divides the purchasing sessions' paid revenue by
-    the number of those sessions with non-NULL visits.
+    the number of those sessions with non-NULL visits. NULL when that count is 0.
     """
-    if grain == "product":
-        rows = _purchaser_product_rows(sessions, start, end).where(
-            F.col("revenue_micros").isNotNull() & (F.col("transactions") >= 1)
-        )
-    elif grain == "session":
-        rows = _purchaser_sessions(sessions, start, end).where(
-            F.coalesce(F.col("has_paid"), F.lit(False)) & (F.col("transactions") >= 1)
-        )
-    else:
-        raise ValueError(f"grain must be 'product' or 'session', got {grain!r}")
+    buyers = purchaser_sessions(sessions, start, end, grain).where(F.col("side") == "buyer")
     return (
-        rows.groupBy("month")
-        .agg(F.sum("revenue_micros").alias("revenue_micros"), F.count("visits").alias("n"))
+        buyers.groupBy("month")
+        .agg(
+            F.sum("revenue_micros").alias("revenue_micros"),
+            F.coalesce(F.sum(F.when(F.col("visits").isNotNull(), F.col("weight"))), F.lit(0)).alias("n"),
+        )
         .select("month", rounded_units_per("revenue_micros", "n").alias("avg_revenue_per_user"))
     )
 
@@ -305,24 +267,39 @@ CO_PURCHASE_FIELDS = (
 )
 
 
+def paid_items(sessions: DataFrame, start, end) -> DataFrame:
+    """``(fullVisitorId, name, quantity)`` rows, one per paid product row of the final sessions.
+
+    Each session carries only its paid products (name and quantity) through
+    the shuffle that picks final versions.
+    """
+    s = final_summaries(
+        sessions,
+        start,
+        end,
+        collect_products(
+            paid, {"name": lambda h, p: p["v2ProductName"], "quantity": lambda h, p: p["productQuantity"]}
+        ).alias("items"),
+    )
+    return s.select("fullVisitorId", F.inline("items"))
+
+
 def _paid_quantities_per_visitor(sessions: DataFrame, start, end) -> DataFrame:
     """``(fullVisitorId, name, quantity)`` summed over each visitor's paid rows.
 
     Summing before any join bounds what a single heavy visitor contributes to
     the number of distinct product names it bought.
     """
-    paid = explode_products(explode_hits(final_in_range(sessions, start, end))).where(_paid())
-    return paid.groupBy("fullVisitorId", F.col("product.v2ProductName").alias("name")).agg(
-        F.sum("product.productQuantity").alias("quantity")
-    )
+    return paid_items(sessions, start, end).groupBy("fullVisitorId", "name").agg(F.sum("quantity").alias("quantity"))
 
 
 def product_buyers(sessions: DataFrame, anchor: str, start="2017-07-01", end="2017-07-31") -> DataFrame:
     """Distinct visitors with a paid product row named exactly ``anchor`` (revenue 0 counts)."""
-    paid = explode_products(explode_hits(final_in_range(sessions, start, end))).where(
-        _paid() & (F.col("product.v2ProductName") == F.lit(anchor))
+    bought = F.lit(anchor)
+    s = final_summaries(
+        sessions, start, end, any_product(lambda h, p: paid(h, p) & (p["v2ProductName"] == bought)).alias("bought")
     )
-    return paid.select(F.col("fullVisitorId").alias("visitor_id")).distinct()
+    return s.where(F.col("bought")).select(F.col("fullVisitorId").alias("visitor_id")).distinct()
 
 
 def co_purchased_products(
@@ -374,33 +351,57 @@ FUNNEL_FIELDS = (
 )
 
 
-def funnel_counts(rows: DataFrame) -> list[Column]:
-    """View, cart and paid-purchase counts over product rows, counting non-NULL names only."""
-    action = F.col("hit.eCommerceAction.action_type")
-    name = F.col("product.v2ProductName")
+def _action_of(h: Column) -> Column:
+    return h["eCommerceAction"]["action_type"]
+
+
+def _named(p: Column) -> Column:
+    return p["v2ProductName"].isNotNull()
+
+
+def funnel_summary() -> list[Column]:
+    """Per-session counts of named view, cart and paid purchase product rows, and of all funnel rows."""
+    named = _named
+    return [
+        count_products(lambda h, p: (_action_of(h) == PRODUCT_VIEW) & named(p)).alias("views"),
+        count_products(lambda h, p: (_action_of(h) == ADD_TO_CART) & named(p)).alias("carts"),
+        count_products(lambda h, p: (_action_of(h) == PURCHASE) & paid(h, p) & named(p)).alias("purchases"),
+        count_products(lambda h, p: _action_of(h).isin(PRODUCT_VIEW, ADD_TO_CART, PURCHASE)).alias("funnel_rows"),
+    ]
+
+
+def funnel_counts() -> list[Column]:
+    """Aggregates over session funnel summaries: views, carts, purchases and all funnel rows."""
     return [
-        F.count(F.when(action == PRODUCT_VIEW, name)).alias("num_product_view"),
-        F.count(F.when(action == ADD_TO_CART, name)).alias("num_add_to_cart"),
-        F.count(F.when((action == PURCHASE) & _paid(), name)).alias("num_purchase"),
+        F.sum("views").alias("num_product_view"),
+        F.sum("carts").alias("num_add_to_cart"),
+        F.sum("purchases").alias("num_purchase"),
+        F.sum("funnel_rows").alias("funnel_rows"),
     ]
 
 
+def with_funnel_rates(counts: DataFrame, keys: list[str]) -> DataFrame:
+    return counts.where(F.col("funnel_rows") > 0).select(
+        *keys,
+        "num_product_view",
+        "num_add_to_cart",
+        "num_purchase",
+        rounded_percent("num_add_to_cart", "num_product_view").alias("add_to_cart_rate"),
+        rounded_percent("num_purchase", "num_product_view").alias("purchase_rate"),
+    )
+
+
 def conversion_funnel(sessions: DataFrame, start="2017-01-01", end="2017-03-31") -> DataFrame:
     """Monthly product views, add-to-carts and purchases, with rates as percentages of views.
 
-    No visitor is followed and no order of steps is enforced, so a rate can
-    exceed 100. Months without any row of the three actions are absent.
+    Counts are product rows: a view of a hit with two named products counts
+    twice. No visitor is followed and no order of steps is enforced, so a rate
+    can exceed 100. Months without any product row of the three actions are
+    absent.
     """
-    rows = explode_products(explode_hits(final_in_range(sessions, start, end))).where(
-        F.col("hit.eCommerceAction.action_type").isin(PRODUCT_VIEW, ADD_TO_CART, PURCHASE)
-    )
-    return (
-        rows.groupBy(_month())
-        .agg(*funnel_counts(rows))
-        .withColumn("add_to_cart_rate", rounded_percent("num_add_to_cart", "num_product_view"))
-        .withColumn("purchase_rate", rounded_percent("num_purchase", "num_product_view"))
-        .orderBy("month")
-    )
+    s = final_summaries(sessions, start, end, *funnel_summary())
+    counts = s.groupBy(_month()).agg(*funnel_counts())
+    return with_funnel_rates(counts, ["month"]).orderBy("month")
 
 
 # Period labels -----------------------------------------------------------------

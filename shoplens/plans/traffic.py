@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions import iso_weekday, micros_to_units, month_label, ratio, rounded_percent
-from shoplens.operators.flatten import explode_hits
+from shoplens.operators.summaries import final_summaries
 from shoplens.operators.versions import final_sessions
 
 DAILY_CHANNEL_FIELDS = (
@@ -211,13 +211,11 @@ HOURLY_FIELDS = ("hits.hour",)
 
 def hourly_traffic_profile(sessions: DataFrame) -> DataFrame:
     """Hits and distinct sessions per weekday of ``session_date`` (1 = Monday) and local hit hour."""
-    hits = explode_hits(final_sessions(sessions)).where(F.col("hit.hour").isNotNull())
-    per_session = hits.groupBy(
-        iso_weekday("session_date").alias("weekday"),
-        F.col("hit.hour").alias("hour"),
-        "fullVisitorId",
-        "visitId",
-    ).agg(F.count(F.lit(1)).alias("hits"))
+    hours = F.filter(F.transform("hits", lambda h: h["hour"]), lambda hour: hour.isNotNull())
+    final = final_summaries(sessions, None, None, hours.alias("hours"))
+    per_session = final.select(
+        iso_weekday("session_date").alias("weekday"), F.explode("hours").alias("hour"), "fullVisitorId", "visitId"
+    ).groupBy("weekday", "hour", "fullVisitorId", "visitId").agg(F.count(F.lit(1)).alias("hits"))
     return per_session.groupBy("weekday", "hour").agg(
         F.sum("hits").alias("hits"), F.count(F.lit(1)).alias("sessions")
     )
