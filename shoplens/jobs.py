@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators import flatten, hit_log
 from shoplens.operators.storage import new_output_dir
-from shoplens.plans import baskets, funnels, pages, products, quality, refresh, reports, traffic, visitors
+from shoplens.plans import baskets, funnels, models, pages, products, quality, refresh, reports, traffic, visitors
 from shoplens.streaming import hits as hit_streams
 from shoplens.streaming import sessions as session_streams
 from shoplens.sources import read_catalog, read_hit_log, read_sessions, sessions
@@ -455,3 +455,30 @@ def streaming_monthly_traffic(spark: SparkSession, tables_dir: str) -> DataFrame
         spark, tables_dir, f"{root}/output", f"{root}/checkpoint", file_glob="ga_sessions*.parquet"
     )
     return session_streams.read_monthly_traffic(spark, f"{root}/output")
+
+
+# Models ----------------------------------------------------------------------------------------------------
+
+
+def next_action_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.next_action_prediction(_sessions(spark, tables_dir, models.ACTION_FIELDS))
+
+
+def purchase_propensity_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.purchase_propensity_model(_sessions(spark, tables_dir, models.PROPENSITY_FIELDS))
+
+
+def visitor_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.visitor_segments(_sessions(spark, tables_dir, models.SEGMENT_FIELDS))
+
+
+def product_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.product_recommendations(_sessions(spark, tables_dir, models.INTERACTION_FIELDS))
+
+
+def revenue_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.revenue_forecast(_sessions(spark, tables_dir, models.FORECAST_FIELDS))
+
+
+def customer_lifetime_value_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.customer_lifetime_value_prediction(_sessions(spark, tables_dir, models.VALUE_FIELDS))
