@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.operators import flatten, hit_log
 from shoplens.operators.storage import new_output_dir
-from shoplens.plans import baskets, funnels, models, pages, products, quality, refresh, reports, traffic, visitors
+from shoplens.plans import baskets, funnels, markov, models, pages, products, quality, refresh, reports, traffic, visitors
 from shoplens.streaming import hits as hit_streams
 from shoplens.streaming import sessions as session_streams
 from shoplens.sources import read_catalog, read_hit_log, read_sessions, sessions
@@ -307,6 +307,13 @@ def visitor_rfm_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return visitors.visitor_rfm_scores(_sessions(spark, tables_dir, visitors.RFM_FIELDS))
 
 
+def markov_channel_attribution(
+    spark: SparkSession, tables_dir: str, state: str = "trafficSource.source"
+) -> DataFrame:
+    """Conversions credited by Markov removal effect; ``state`` may also be ``channelGrouping``."""
+    return markov.markov_channel_attribution(_sessions(spark, tables_dir, markov.MARKOV_FIELDS), state)
+
+
 # Pages -------------------------------------------------------------------------------------
 
 
