@@ -20,9 +20,9 @@ revenue) are then credited to sources in proportion to their removal effects.
 Work split:
 
 * Spark builds the journeys and counts the steps. Sessions are ordered within
-  (visitor, UTC day) only and the previous session across days comes from one
-  summary row per (visitor, day), so a visitor with a very large share of all
-  sessions is spread over many tasks. The step counts are a map-side combined
+  (visitor, UTC day) only, and only the first and last session of each
+  (visitor, day) are then ordered by visitor to link the days, so a visitor
+  with a very large share of all sessions is spread over many tasks. The step counts are a map-side combined
   aggregate with at most (sources + 1)^2 rows.
 * The sources are cut into blocks; each block's group receives the step table and
   solves its hitting probabilities with numpy (sparse products over the step
@@ -81,26 +81,32 @@ def journey_steps(sessions: DataFrame, state: str = "trafficSource.source") -> D
         F.col("totals.transactionRevenue").alias("revenue"),
         F.floor(F.col("start") / F.lit(86400)).alias("day"),
     )
-    order = F.struct("start", "visitId")
     in_day = Window.partitionBy("visitor", "day").orderBy("start", "visitId")
     within = s.select(
         "*",
         F.lag(F.struct("state", "converted")).over(in_day).alias("prev"),
         F.lead(F.lit(True)).over(in_day).isNotNull().alias("next_same_day"),
     )
-    across = Window.partitionBy("visitor").orderBy("day")
-    days = s.groupBy("visitor", "day").agg(F.max_by(F.struct("state", "converted"), order).alias("last"))
-    days = days.select(
-        "visitor",
-        "day",
-        F.lag("last").over(across).alias("prev_day_last"),
-        F.lead("day").over(across).isNotNull().alias("later_day"),
+    # Only the first and the last session of a (visitor, day) have a neighbour on
+    # another day. Ordered by the visitor alone, these at most two rows per day
+    # are next to their neighbours across days, so a window over them finds both.
+    boundary = F.col("prev").isNull() | ~F.col("next_same_day")
+    across = Window.partitionBy("visitor").orderBy("start", "visitId")
+    inner = within.where(~boundary).select(
+        "state", "converted", "revenue", "prev", F.lit(False).alias("last")
     )
-    t = within.join(days, ["visitor", "day"])
-    prev = F.coalesce(F.col("prev"), F.col("prev_day_last"))
+    edges = within.where(boundary).select(
+        "state",
+        "converted",
+        "revenue",
+        F.coalesce(F.col("prev"), F.lag(F.struct("state", "converted")).over(across)).alias("prev"),
+        (~F.col("next_same_day") & F.lead(F.lit(True)).over(across).isNull()).alias("last"),
+    )
+    t = inner.unionByName(edges)
+    prev = F.col("prev")
     journey_start = prev.isNull() | prev["converted"]
     src = F.when(~journey_start, prev["state"])
-    last = ~F.col("next_same_day") & ~F.col("later_day")
+    last = F.col("last")
     no_revenue = F.lit(None).cast("long")
     step = F.struct(src.alias("src"), F.col("state").alias("dst"), F.lit(None).cast("boolean").alias("converted"),
                     no_revenue.alias("revenue"))
@@ -187,13 +193,16 @@ def solve_block(steps: pd.DataFrame, block: int, blocks: int, tolerance: float =
     })
 
 
-def removal_effects(steps: DataFrame, block_size: int = 256) -> DataFrame:
+def removal_effects(steps: DataFrame, block_size: int = 256, states: int | None = None) -> DataFrame:
     """Removal effect of every source of a (materialised) step table, solved in blocks of ``block_size`` sources.
 
     Every block's group receives the whole step table, whose size is bounded by
     the square of the number of sources, not by the number of sessions.
+    ``states`` is the number of distinct sources, counted here when not given.
     """
-    states = steps.agg(F.count_distinct("dst")).first()[0] or 0
+    if states is None:
+        states = steps.agg(F.count_distinct("dst")).first()[0]
+    states = states or 0
     blocks = max(1, math.ceil(states / block_size))
 
     def solve(key, pdf):
@@ -215,10 +224,13 @@ def markov_channel_attribution(sessions: DataFrame, state: str = "trafficSource.
     """
     shared_dir(sessions.sparkSession)
     steps = journey_steps(sessions, state).checkpoint()
-    totals = steps.where(F.col("dst").isNull() & F.col("converted")).agg(
-        F.sum("steps").alias("conversions"), F.sum("revenue").alias("revenue")
+    converted = F.col("dst").isNull() & F.col("converted")
+    totals = steps.agg(
+        F.sum(F.when(converted, F.col("steps"))).alias("conversions"),
+        F.sum(F.when(converted, F.col("revenue"))).alias("revenue"),
+        F.count_distinct("dst").alias("states"),
     ).first()
-    effects = removal_effects(steps, block_size).checkpoint()
+    effects = removal_effects(steps, block_size, totals["states"]).checkpoint()
     effect_sum = effects.agg(F.sum("removal_effect")).first()[0] or 0.0
     share = ratio(F.col("removal_effect"), F.lit(effect_sum))
     conversions = F.lit(float(totals["conversions"] or 0))
