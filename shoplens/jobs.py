@@ -79,6 +79,11 @@ def monthly_traffic(spark: SparkSession, tables_dir: str, start="2017-01-01", en
     return reports.monthly_traffic(s, start, end)
 
 
+def weekly_traffic(spark: SparkSession, tables_dir: str, start="2017-01-01", end="2017-03-31") -> DataFrame:
+    s = _sessions(spark, tables_dir, reports.MONTHLY_TRAFFIC_FIELDS)
+    return reports.weekly_traffic(s, start, end)
+
+
 def bounce_rate_by_source(spark: SparkSession, tables_dir: str, start="2017-07-01", end="2017-07-31") -> DataFrame:
     s = _sessions(spark, tables_dir, reports.BOUNCE_RATE_FIELDS)
     return reports.bounce_rate_by_source(s, start, end)
@@ -230,6 +235,11 @@ def revenue_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     return products.revenue_by_category(s, _catalog(spark, tables_dir))
 
 
+def product_funnel_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s = _sessions(spark, tables_dir, products.CATEGORY_FUNNEL_FIELDS)
+    return products.product_funnel_by_category(s, _catalog(spark, tables_dir))
+
+
 def top_products_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return products.top_products_per_month(_sessions(spark, tables_dir, products.TOP_PRODUCT_FIELDS))
 

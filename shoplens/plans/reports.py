@@ -73,6 +73,25 @@ def monthly_traffic(sessions: DataFrame, start="2017-01-01", end="2017-03-31") -
     )
 
 
+def weekly_traffic(sessions: DataFrame, start="2017-01-01", end="2017-03-31") -> DataFrame:
+    """Visits, page views and transactions per Monday-based week (``yyyyWW``), ascending by week.
+
+    The same totals as ``monthly_traffic``, labelled with the week convention
+    of the weekly revenue report, so weekly reviews line up with it. A week
+    that spans the start or end of the range counts only its days inside it.
+    """
+    return (
+        final_in_range(sessions, start, end)
+        .groupBy(week_label("session_date").alias("week"))
+        .agg(
+            F.sum("totals.visits").alias("visits"),
+            F.sum("totals.pageviews").alias("pageviews"),
+            F.sum("totals.transactions").alias("transactions"),
+        )
+        .orderBy("week")
+    )
+
+
 # R2 ----------------------------------------------------------------------------
 
 BOUNCE_RATE_FIELDS = ("trafficSource.source", "totals.visits", "totals.bounces")

@@ -12,7 +12,7 @@ from conftest import data_dir, tables
 from shoplens import jobs
 from shoplens.plans import sql
 
-ORDERED = {"monthly_traffic", "bounce_rate_by_source", "conversion_funnel", "streaming_monthly_traffic"}
+ORDERED = {"monthly_traffic", "weekly_traffic", "bounce_rate_by_source", "conversion_funnel", "streaming_monthly_traffic"}
 
 
 @pytest.mark.parametrize("sf", ["sf0.01"])
