@@ -12,6 +12,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.operators.pairs import pairs_within
 from shoplens.operators.summaries import collect_products, final_summaries
 from shoplens.plans.reports import PURCHASE
 
@@ -40,12 +41,10 @@ def order_items(sessions: DataFrame) -> DataFrame:
 
 
 def _pairs(items: DataFrame) -> DataFrame:
-    a = items.select("order", F.col("sku").alias("sku_a"))
-    b = items.select("order", F.col("sku").alias("sku_b"))
     return (
-        a.join(b, "order")
-        .where(F.col("sku_a") < F.col("sku_b"))
-        .groupBy("sku_a", "sku_b")
+        pairs_within(items, "order", "sku")
+        .where(F.col("left") < F.col("right"))
+        .groupBy(F.col("left").alias("sku_a"), F.col("right").alias("sku_b"))
         .agg(F.count(F.lit(1)).alias("orders"))
     )
 
