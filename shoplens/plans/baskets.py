@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.operators.pairs import pairs_within
+from shoplens.operators.storage import shared_dir
 from shoplens.operators.summaries import collect_products, final_summaries
 from shoplens.plans.reports import PURCHASE
 
@@ -60,7 +61,10 @@ def association_rules(sessions: DataFrame, min_orders: int = 5) -> DataFrame:
     support = together / orders, confidence = together / orders with A,
     lift = confidence / (orders with B / orders).
     """
-    items = order_items(sessions)
+    # The compact (order, SKU) table feeds the order count, the item counts and
+    # both sides of the pairs; it is written once instead of rescanning sessions.
+    shared_dir(sessions.sparkSession)
+    items = order_items(sessions).checkpoint()
     total = items.select("order").distinct().count()  # one number: the orders with an item
     per_item = items.groupBy("sku").agg(F.count(F.lit(1)).alias("n"))
     pairs = _pairs(items).where(F.col("orders") >= min_orders)
