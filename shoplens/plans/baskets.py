@@ -94,7 +94,8 @@ def frequent_itemsets(sessions: DataFrame, min_orders: int = 10) -> DataFrame:
     FP-growth grows itemsets from conditional trees partitioned by item, so it
     never lists all subsets of an order.
     """
-    baskets = order_items(sessions).groupBy("order").agg(F.collect_list("sku").alias("items"))
+    shared_dir(sessions.sparkSession)
+    baskets = order_items(sessions).groupBy("order").agg(F.collect_list("sku").alias("items")).checkpoint()
     orders = baskets.count()  # one number: how many orders the support is relative to
     if orders == 0:
         return baskets.select(
