@@ -110,18 +110,18 @@ def repeated_fingerprints(prints: DataFrame, owners: int) -> DataFrame:
     return lists.join(answers, ["sender", "owner"]).mapInArrow(_suspects(owners), "fingerprint long").distinct()
 
 
-def exact_duplicates(docs: DataFrame) -> DataFrame:
-    """Per row ``doc_id, keep_id, group_size, kept, text_sha256``: groups of identical texts.
+def exact_duplicates(docs: DataFrame, row: str | None = None) -> DataFrame:
+    """Per row ``doc_id, keep_id, group_size, kept, text_sha256, row``: groups of identical texts.
 
     Of equal texts the row with the largest ``doc_id`` stays; ``keep_id`` is its id. A null
     text equals an empty one. Where that id repeats within the group, one of its rows
-    is kept. A row without ``doc_id`` stays only if its whole group has none.
+    is kept. A row without ``doc_id`` stays only if its whole group has none. ``row`` names a
+    column with a unique long for each row, which tells equal rows apart; by default they are numbered.
     """
-    docs = id_and_text(docs)
+    docs = id_and_text(docs, F.monotonically_increasing_id() if row is None else F.col(row))
     fingerprint = F.shiftrightunsigned(F.xxhash64("text"), 64 - FINGERPRINT_BITS)
     digests = saved(
-        docs.select("doc_id", fingerprint.alias("fingerprint"), F.unhex(F.sha2("text", 256)).alias("digest"))
-        .withColumn("row", F.monotonically_increasing_id()),
+        docs.select("doc_id", "row", fingerprint.alias("fingerprint"), F.unhex(F.sha2("text", 256)).alias("digest")),
         "text-digests",
     )
     owners = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), digests.count() // OWNER_LOAD)
@@ -143,4 +143,5 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
         F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
         F.coalesce(F.col("row") == F.col("keep_row"), F.lit(True)).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"),
+        "row",
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.operators.storage import new_output_dir
@@ -21,9 +21,10 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(folder)
 
 
-def id_and_text(docs: DataFrame) -> DataFrame:
-    """The two columns the operators read: ``doc_id`` as a long and ``text``, never null."""
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+def id_and_text(docs: DataFrame, row: Column | None = None) -> DataFrame:
+    """The columns the operators read: ``doc_id`` as a long and ``text``, never null; with ``row`` also a column of that name."""
+    columns = [F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")]
+    return docs.select(*columns, *([] if row is None else [row.alias("row")]))
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
