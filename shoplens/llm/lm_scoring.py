@@ -11,7 +11,7 @@ probability under word counts alone.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -28,6 +28,9 @@ from shoplens.llm.words import blocks, find_words, flat_text, lower_ascii, span_
 #: Every executor holds the counts of at most this many words; those of other words come by a join.
 COMMON_WORDS = 200_000
 
+#: Common words are found by so many leading bits of their hashes. Of words that share them, only the most frequent is common.
+SLOT_BITS = 21
+
 #: A task lays out documents with about this many words at once.
 LAID_OUT = 8_000_000
 
@@ -41,7 +44,7 @@ SLICE = 8192
 class Vocabulary(NamedTuple):
     """What every scorer needs to know of the word counts."""
 
-    words: np.ndarray  #: hashes of common words, ascending
+    words: np.ndarray  #: hashes of common words
     counts: np.ndarray
     numbers: np.ndarray  #: the model's number of each common word, or that of other words
     model_counts: np.ndarray  #: by the model's number: how often it stands in training documents
@@ -67,6 +70,10 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(counts)], names=["word", "n"])
 
 
+def _slots(words: np.ndarray) -> np.ndarray:
+    return (words.view(np.uint64) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+
+
 def learn_vocabulary(counts: DataFrame, n_documents: int) -> Vocabulary:
     """From ``word, n`` of all training documents; ``n_documents`` is the number of their ends."""
     level = F.floor(F.log2("n") * 4)
@@ -79,7 +86,8 @@ def learn_vocabulary(counts: DataFrame, n_documents: int) -> Vocabulary:
         lowest = row.level
     common = counts.where(level >= lowest if lowest is not None else F.lit(False)).toArrow()
     words, n = common["word"].to_numpy(), common["n"].to_numpy()
-    order = np.argsort(words)
+    order = np.lexsort((words, -n))
+    order = order[np.unique(_slots(words[order]), return_index=True)[1]]
     words, n = words[order], n[order]
     top = np.lexsort((words, -n))[: gated.WORDS - 2]
     numbers = np.full(len(words), gated.RARE, np.uint16)
@@ -93,14 +101,20 @@ def learn_vocabulary(counts: DataFrame, n_documents: int) -> Vocabulary:
     )
 
 
-def _look_up(vocabulary: Vocabulary, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each word whether it is common, its count and its number in the model."""
-    if not len(vocabulary.words):
-        return np.zeros(len(words), bool), np.zeros(len(words), np.int64), np.full(len(words), gated.RARE, np.uint16)
-    distinct, at = np.unique(words, return_inverse=True)
-    place = np.minimum(np.searchsorted(vocabulary.words, distinct), len(vocabulary.words) - 1)
-    common = vocabulary.words[place] == distinct
-    return common[at], np.where(common, vocabulary.counts[place], 0)[at], np.where(common, vocabulary.numbers[place], gated.RARE).astype(np.uint16)[at]
+def _finder(vocabulary: Vocabulary) -> Callable[[np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Tells for each word whether it is common, its count and its number in the model."""
+    slots = np.full(1 << SLOT_BITS, len(vocabulary.words), np.int32)
+    slots[_slots(vocabulary.words)] = np.arange(len(vocabulary.words))
+    words, counts = np.r_[vocabulary.words, 0], np.r_[vocabulary.counts, 0]
+    numbers = np.r_[vocabulary.numbers, gated.RARE].astype(np.uint16)
+
+    def find(found: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        place = slots.take(_slots(found))
+        common = (words.take(place) == found) & (place < len(vocabulary.words))
+        place[~common] = len(vocabulary.words)
+        return common, counts.take(place), numbers.take(place)
+
+    return find
 
 
 def _with_ends(numbers: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -117,6 +131,7 @@ def _train(vocabulary: Vocabulary, parameters: dict[str, np.ndarray]):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, held, seen, total = {name: x.copy() for name, x in parameters.items()}, [], 0, 0
+        find = _finder(vocabulary)
 
         def learn() -> None:
             if held:
@@ -125,7 +140,7 @@ def _train(vocabulary: Vocabulary, parameters: dict[str, np.ndarray]):
 
         for batch in blocks(batches):
             words, first = word_hashes(batch.column("text"))
-            held.append(_with_ends(_look_up(vocabulary, words)[2], first))
+            held.append(_with_ends(find(words)[2], first))
             seen, total = seen + len(words), total + len(words) + len(batch)
             if seen > LAID_OUT:
                 learn()
@@ -189,9 +204,10 @@ def _score(vocabulary: Vocabulary, parameters: dict[str, np.ndarray]):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row, held, seen = TaskContext.get().partitionId() << 40, [], 0
+        find = _finder(vocabulary)
         for batch in blocks(batches):
             words, first = word_hashes(batch.column("text"))
-            common, counts, numbers = _look_up(vocabulary, words)
+            common, counts, numbers = find(words)
             sums = lambda x: np.diff(np.r_[0, np.cumsum(x)][first])
             logs, other = np.log10(counts + 1.0), numbers == gated.RARE
             end = np.log10(vocabulary.model_counts[gated.END] + 1.0)
