@@ -1,4 +1,4 @@
-"""Helpers for tests of the corpus operators."""
+"""Fixtures for tests of the corpus operators; test modules import them by name."""
 
 from __future__ import annotations
 

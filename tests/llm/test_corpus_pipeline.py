@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import corpus_pipeline
+from corpus_fixtures import make_docs
 from odd_texts import ODD_TEXTS
 
 

@@ -11,6 +11,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from corpus_fixtures import make_docs
 from odd_texts import ODD_TEXTS
 from pyspark.sql import functions as F
 

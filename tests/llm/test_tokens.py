@@ -9,6 +9,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from corpus_fixtures import make_docs, tokenizer_dir
 from odd_texts import ODD_TEXTS
 from tokenizers import Tokenizer
 
