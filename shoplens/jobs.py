@@ -16,11 +16,14 @@ from shoplens.operators.storage import new_output_dir
 from shoplens.plans import baskets, funnels, markov, models, pages, products, quality, refresh, reports, traffic, visitors
 from shoplens.streaming import hits as hit_streams
 from shoplens.streaming import sessions as session_streams
-from shoplens.sources import read_catalog, read_hit_log, read_sessions, sessions
+from shoplens.sources import read_catalog, read_hit_log, read_sessions, schemas, sessions
 
 # The anchor product used when a co-purchase job is run without one.
 DEFAULT_ANCHOR = "Falcon Ceramic Beanie"
 
+# A stream reads at most this many files at once, so that a backlog does not become one huge micro-batch.
+FILES_PER_BATCH = 200
+
 
 def table_path(tables_dir: str, name: str) -> str:
     """Location of table ``name`` under ``tables_dir``."""
@@ -347,10 +350,10 @@ def page_rank_of_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_sessions(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None) -> DataFrame:
-    """Rule violations per rule; offending rows go to ``quarantine_path`` (a new shared folder by default)."""
+    """Rule violations per rule; offending rows go, complete, to ``quarantine_path`` (a new shared folder by default)."""
     quarantine_path = quarantine_path or new_output_dir(spark, "session-quarantine")
-    s = _sessions(spark, tables_dir, quality.VALIDATION_FIELDS)
-    return quality.validate_sessions(spark, s, quarantine_path)
+    sessions = spark.read.schema(schemas.SESSIONS).parquet(table_path(tables_dir, "ga_sessions"))
+    return quality.validate_sessions(spark, sessions, quarantine_path)
 
 
 def reconcile_session_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -432,7 +435,7 @@ def refresh_reports(
 def _hit_stream_paths(spark: SparkSession, tables_dir: str, name: str) -> hit_streams.StreamPaths:
     root = new_output_dir(spark, name)
     return hit_streams.StreamPaths(
-        source=tables_dir, output=f"{root}/output", checkpoint=f"{root}/checkpoint", file_glob="hit_log*.parquet"
+        source=tables_dir, output=f"{root}/output", checkpoint=f"{root}/checkpoint", file_glob="hit_log*.parquet", max_files_per_trigger=FILES_PER_BATCH
     )
 
 
@@ -460,16 +463,15 @@ def streaming_conversion_funnel(spark: SparkSession, tables_dir: str) -> DataFra
 def streaming_hit_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the hit log into closed visits, then close the visits still open at the end of the input."""
     paths = _hit_stream_paths(spark, tables_dir, "hit-visits")
-    late = new_output_dir(spark, "late-hits")
-    hit_streams.visits(spark, paths, f"{late}/output", f"{late}/checkpoint")
-    return hit_streams.read_visits(spark, paths.output, _hit_log(spark, tables_dir, SESSIONIZE_FIELDS))
+    hit_streams.visits(spark, paths)
+    return hit_streams.read_visits(spark, paths.output, finished=True)
 
 
 def streaming_monthly_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the session exports into current per-session totals and read the monthly result."""
     root = new_output_dir(spark, "monthly-traffic-stream")
     session_streams.monthly_traffic_stream(
-        spark, tables_dir, f"{root}/output", f"{root}/checkpoint", file_glob="ga_sessions*.parquet"
+        spark, tables_dir, f"{root}/output", f"{root}/checkpoint", file_glob="ga_sessions*.parquet", max_files_per_trigger=FILES_PER_BATCH
     )
     return session_streams.read_monthly_traffic(spark, f"{root}/output")
 

@@ -26,13 +26,25 @@ def _has_paid_product(hit) -> Column:
     return F.coalesce(F.exists(hit["product"], lambda p: p["productRevenue"].isNotNull()), F.lit(False))
 
 
-def _first_step_after(after: Column | None, matches) -> Column:
-    """Smallest hitNumber of a hit satisfying ``matches`` and coming after hit number ``after``."""
-    def keep(hit):
-        cond = matches(hit) & hit["hitNumber"].isNotNull()
-        return cond if after is None else cond & (hit["hitNumber"] > after)
+def _steps_reached() -> Column:
+    """How many of the steps view, cart, checkout and paid purchase a session reaches in this order.
 
-    return F.array_min(F.transform(F.filter("hits", keep), lambda hit: hit["hitNumber"]))
+    Its hits are sorted once and read once, carrying the steps reached and the hit that
+    reached the last one; the next step needs a later hit number.
+    """
+    def code(hit):
+        action = _action(hit)
+        bought = (action == PURCHASE) & _has_paid_product(hit)
+        return F.when(action == PRODUCT_VIEW, 1).when(action == ADD_TO_CART, 2).when(action == CHECKOUT, 3).when(bought, 4)
+
+    def advance(reached, hit):
+        next_step = (hit["step"] == reached["steps"] + 1) & (hit["at"] > reached["at"])
+        return F.when(next_step, F.struct(hit["step"].alias("steps"), hit["at"].alias("at"))).otherwise(reached)
+
+    hits = F.transform("hits", lambda hit: F.struct(hit["hitNumber"].alias("at"), code(hit).alias("step")))
+    relevant = F.array_sort(F.filter(hits, lambda hit: hit["at"].isNotNull() & hit["step"].isNotNull()))
+    start = F.struct(F.lit(0).alias("steps"), F.lit(-(1 << 63)).cast("long").alias("at"))
+    return F.coalesce(F.aggregate(relevant, start, advance, lambda reached: reached["steps"]), F.lit(0))
 
 
 def ordered_session_funnel(sessions: DataFrame) -> DataFrame:
@@ -42,20 +54,14 @@ def ordered_session_funnel(sessions: DataFrame) -> DataFrame:
     increasing hit numbers. Taking, for each step, the earliest qualifying hit
     after the previous step's hit decides this exactly.
     """
-    t1 = _first_step_after(None, lambda h: _action(h) == PRODUCT_VIEW)
-    t2 = _first_step_after(t1, lambda h: _action(h) == ADD_TO_CART)
-    t3 = _first_step_after(t2, lambda h: _action(h) == CHECKOUT)
-    t4 = _first_step_after(t3, lambda h: (_action(h) == PURCHASE) & _has_paid_product(h))
-    steps = F.struct(t1.alias("t1"), t2.alias("t2"), t3.alias("t3"), t4.alias("t4"))
-    s = final_summaries(sessions, None, None, steps.alias("steps")).select(
-        month_label("session_date").alias("month"), "steps.*"
-    )
-    return s.groupBy("month").agg(
+    s = final_summaries(sessions, None, None, _steps_reached().alias("steps"))
+    reached = lambda k: F.count(F.when(F.col("steps") >= k, F.lit(1)))
+    return s.groupBy(month_label("session_date").alias("month")).agg(
         F.count(F.lit(1)).alias("sessions"),
-        F.count("t1").alias("viewed"),
-        F.count("t2").alias("carted"),
-        F.count("t3").alias("checked_out"),
-        F.count("t4").alias("purchased"),
+        reached(1).alias("viewed"),
+        reached(2).alias("carted"),
+        reached(3).alias("checked_out"),
+        reached(4).alias("purchased"),
     )
 
 

@@ -110,7 +110,7 @@ def page_rank(
     flagged = nodes.join(out.select(F.col("src").alias("page"), F.lit(False).alias("has_out")), "page", "left").select(
         "page", F.col("has_out").isNull().alias("dangling")
     )
-    ranks = flagged.withColumn("rank", F.lit(1.0 / n)).checkpoint()
+    ranks, held = flagged.withColumn("rank", F.lit(1.0 / n)).checkpoint(), None
     dangling = ranks.agg(F.sum(F.when(F.col("dangling"), F.col("rank")))).first()[0] or 0.0
     for step in range(1, max_iterations + 1):
         base = (1.0 - damping) / n + damping * dangling / n
@@ -128,10 +128,15 @@ def page_rank(
             F.sum(F.abs(F.col("rank") - F.col("old"))), F.sum(F.when(F.col("dangling"), F.col("rank")))
         ).first()
         dangling = dangling or 0.0
-        ranks.unpersist()
-        ranks = new.drop("old")
+        if held is not None:
+            held.unpersist()
+        ranks, held = new.drop("old"), new
         if change is not None and change < tolerance:
             break
+    else:
+        raise RuntimeError(f"ranks still changed by {change} after {max_iterations} iterations")
+    ranks = ranks.checkpoint()  # the result must not depend on the cache
+    held.unpersist()
     return ranks.select(F.col("page").alias("page_path"), "rank")
 
 

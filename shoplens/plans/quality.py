@@ -8,14 +8,6 @@ from pyspark.sql import functions as F
 from shoplens.functions import day_label
 from shoplens.operators.summaries import final_summaries
 
-VALIDATION_FIELDS = (
-    "date",
-    "totals.hits",
-    "totals.bounces",
-    "totals.transactions",
-    "hits.product.productRevenue",
-)
-
 # Consistency rules checked on every stored row, in report order.
 RULES = ("date_mismatch", "hits_missing", "hit_count", "ghost_transaction", "bounce_multi_hit")
 
@@ -55,7 +47,7 @@ def validate_sessions(spark: SparkSession, sessions: DataFrame, quarantine_path:
     All five rules are reported, with 0 where nothing broke them.
     """
     violations(sessions).hint("rebalance", "rule").write.mode("overwrite").partitionBy("rule").parquet(quarantine_path)
-    written = spark.read.parquet(quarantine_path).groupBy("rule").agg(F.count(F.lit(1)).alias("violations"))
+    written = spark.read.schema("rule string").parquet(quarantine_path).groupBy("rule").agg(F.count(F.lit(1)).alias("violations"))
     rules = spark.createDataFrame([(r,) for r in RULES], "rule string")
     return rules.join(written, "rule", "left").select("rule", F.coalesce("violations", F.lit(0)).alias("violations"))
 

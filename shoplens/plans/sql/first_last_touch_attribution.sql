@@ -19,7 +19,7 @@ first_touch AS (
 ),
 last_touch AS (
     SELECT fullVisitorId, pid, any_value(revenue) AS revenue,
-           coalesce(arg_max(struct_pack(s := source), (start, visitId))
+           coalesce(arg_max(struct_pack(s := source), (start, -visitId))
                     FILTER (WHERE (start, visitId) < (pstart, pid) AND (source IS NULL OR source <> '(direct)')),
                     struct_pack(s := any_value(psource))).s AS source
     FROM w GROUP BY 1, 2

@@ -118,14 +118,16 @@ def first_last_touch_attribution(sessions: DataFrame, lookback_days: int = 30) -
 
     The touch window of a purchase is the visitor's sessions starting in
     ``[purchase start - lookback, purchase start]``. First touch: the window's
-    earliest session (ties: smaller visitId). Last touch: the latest session
-    before the purchase whose source is not ``(direct)``, else the purchase
-    itself.
-
-    Sessions are partitioned by (visitor, lookback period). Each session is
-    also copied into the next period as context, so every purchase finds its
-    whole window in its own partition while a heavy visitor's history is split
-    across many partitions.
+    earliest session. Last touch: the latest session before the purchase
+    whose source is not ``(direct)``, else the purchase itself.
+    Of sessions that start together, the one with the smaller visitId counts.
+
+    Sessions are partitioned by (visitor, lookback period) and copied into the
+    neighbouring periods, so every purchase finds its whole window in one
+    partition while a heavy visitor's history is split across many. Both
+    touches are running values over sorted sessions, so the work grows with
+    their number: each purchase puts a mark at the start of its window, and
+    read backwards, the session last seen at the mark is the first touch.
     """
     span = lookback_days * 86400
     s = final_sessions(sessions).select(
@@ -136,31 +138,37 @@ def first_last_touch_attribution(sessions: DataFrame, lookback_days: int = 30) -
         F.col("totals.transactionRevenue").alias("revenue"),
     )
     period = F.floor(F.col("start") / F.lit(span))
-    own = s.withColumn("period", period).withColumn("context", F.lit(False))
-    carried = s.withColumn("period", period + 1).withColumn("context", F.lit(True))
-    rows = own.unionByName(carried)
-    by_time = Window.partitionBy("fullVisitorId", "period").orderBy("start")
-    window = by_time.rangeBetween(-span, 0)
-    before = Window.partitionBy("fullVisitorId", "period").orderBy("start", "visitId").rowsBetween(
-        Window.unboundedPreceding, -1
+    copied = s.select("*", F.explode(F.array(period - 1, period, period + 1)).alias("period"))
+    own = F.col("period") == period
+    purchase = own & F.col("revenue").isNotNull()
+
+    marks = copied.where(purchase).select(
+        "fullVisitorId", "visitId", (F.col("start") - span).alias("start"), F.lit(None).cast("string").alias("source"), "revenue",
+        (F.col("period") - 1).alias("period"), F.lit(True).alias("mark"),
     )
-    eligible = F.col("source").isNull() | (F.col("source") != F.lit(DIRECT))
-    scored = rows.select(
-        "*",
-        F.min_by(F.col("source"), F.struct("start", "visitId")).over(window).alias("first_source"),
-        F.last(F.when(eligible, F.struct("start", "source")), ignorenulls=True).over(before).alias("prior"),
-    ).where(~F.col("context") & F.col("revenue").isNotNull())
-    last_source = F.when(F.col("prior.start") >= F.col("start") - span, F.col("prior.source")).otherwise(
-        F.col("source")
+    backwards = Window.partitionBy("fullVisitorId", "period").orderBy(F.desc("start"), "mark", F.desc("visitId"))
+    touch = F.last(F.when(~F.col("mark"), F.struct("source")), ignorenulls=True).over(backwards.rowsBetween(Window.unboundedPreceding, 0))
+    first = (
+        copied.withColumn("mark", F.lit(False))
+        .unionByName(marks)
+        .select("mark", touch.alias("touch"), "revenue")
+        .where("mark")
+        .select(F.lit("first").alias("model"), F.col("touch.source").alias("source"), "revenue")
     )
-    credited = scored.select(
-        F.inline(
-            F.array(
-                F.struct(F.lit("first").alias("model"), F.col("first_source").alias("source"), "revenue"),
-                F.struct(F.lit("last").alias("model"), last_source.alias("source"), "revenue"),
-            )
-        )
+
+    eligible = F.col("source").isNull() | (F.col("source") != F.lit(DIRECT))
+    by_start = Window.partitionBy("fullVisitorId", "period").orderBy("start")
+    earlier = F.max(F.when(eligible, F.struct("start", -F.col("visitId"), "source"))).over(by_start.rangeBetween(Window.unboundedPreceding, -1))
+    together = F.min(F.when(eligible, F.struct("visitId", "start", "source"))).over(by_start.rangeBetween(0, 0))
+    touched = lambda session: F.struct(session["start"].alias("start"), session["source"].alias("source"))
+    latest = F.when(together["visitId"] < F.col("visitId"), touched(together)).when(earlier.isNotNull(), touched(earlier))
+    in_window = F.col("prior.start") >= F.col("start") - span
+    last = (
+        copied.select("*", latest.alias("prior"))
+        .where(purchase)
+        .select(F.lit("last").alias("model"), F.when(in_window, F.col("prior.source")).otherwise(F.col("source")).alias("source"), "revenue")
     )
+    credited = first.unionByName(last)
     return credited.groupBy("model", "source").agg(
         F.count(F.lit(1)).alias("purchases"), micros_to_units(F.sum("revenue")).alias("revenue")
     )

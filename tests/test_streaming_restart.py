@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+import datetime
 import os
 import tempfile
 
 import duckdb
+import pytest
 
 from compare import assert_same_rows
 from conftest import tables
 from shoplens.operators.hit_log import first_received, sessionize, is_late
-from shoplens.sources import read_hit_log, read_sessions
+from shoplens.sources import read_hit_log, read_sessions, schemas
 from shoplens.streaming import hits as hit_streams
 from shoplens.streaming import sessions as session_streams
-from shoplens.plans import reports
+from shoplens.plans import quality, reports
 
 
 def _split(table: str, order: str, parts: int) -> tuple[str, list[str]]:
@@ -64,10 +66,9 @@ def test_hourly_hits_and_visits_restart(spark):
     for chunk in (files[:1], files[1:]):
         _deliver(chunk, inbox)
         hit_streams.hourly_hits(spark, hourly)
-        hit_streams.visits(spark, visits, f"{out}/l", f"{out}/lc")
+        hit_streams.visits(spark, visits)
     log = read_hit_log(spark, f"{tables('sf0.01')}/hit_log.parquet")
     on_time = first_received(log).where(~is_late(2))
-    want_hourly = duckdb.connect()
     got = {r.window_start: (r.hits, r.clients) for r in hit_streams.read_hourly_hits(spark, hourly.output).collect()}
     from pyspark.sql import functions as F
 
@@ -75,10 +76,9 @@ def test_hourly_hits_and_visits_restart(spark):
         F.count(F.lit(1)).alias("hits"), F.countDistinct("client_id").alias("clients")
     )
     assert got == {r.w: (r.hits, r.clients) for r in expected.collect()}
-    assert_same_rows(hit_streams.read_visits(spark, visits.output, log).collect(), sessionize(on_time).collect())
-    late = {r.day: r.late_hits for r in hit_streams.read_late_hits(spark, f"{out}/l").collect()}
-    assert sum(late.values()) == log.where(is_late(2)).count()
-    del want_hourly
+    assert_same_rows(hit_streams.read_visits(spark, visits.output, finished=True).collect(), sessionize(on_time).collect())
+    late = {r.day: r.late_hits for r in hit_streams.read_late_hits(spark, visits.output).collect()}
+    assert sum(late.values()) == first_received(log).where(is_late(2)).count()
 
 
 def test_monthly_traffic_stream_takes_latest_versions(spark):
@@ -90,3 +90,79 @@ def test_monthly_traffic_stream_takes_latest_versions(spark):
     got = session_streams.read_monthly_traffic(spark, f"{out}/o").collect()
     s = read_sessions(spark, f"{tables('sf0.01')}/ga_sessions.parquet", reports.MONTHLY_TRAFFIC_FIELDS)
     assert_same_rows(got, reports.monthly_traffic(s, None, None).collect(), ordered=True)
+
+
+HIT = {"hit_type": "PAGE", "page_path": "/", "action_type": "0"}
+
+
+def _write_hits(spark, inbox, name, hits):
+    """Made-up hits: (client, uuid, minutes after noon, minutes until received)."""
+    noon = datetime.datetime(2017, 5, 1, 12)
+    minutes = lambda n: datetime.timedelta(minutes=n)
+    rows = [{**HIT, "client_id": c, "hit_uuid": u, "hit_ts": noon + minutes(at), "received_at": noon + minutes(at + wait)} for c, u, at, wait in hits]
+    columns = schemas.HIT_LOG
+    spark.createDataFrame([tuple(r.get(f.name) for f in columns.fields) for r in rows], columns).coalesce(1).write.parquet(f"{inbox}/{name}")
+
+
+def test_fast_browser_clocks_and_visit_gap(spark):
+    """A hit dated a day ahead loses nothing, and a gap just over 30 minutes parts two visits."""
+    inbox, out = tempfile.mkdtemp(prefix="inbox-"), tempfile.mkdtemp(prefix="out-")
+    _write_hits(spark, inbox, "a", [("fast", "f", 1440, -1440), ("c", "1", 0, 0), ("late", "l", -300, 300)])
+    _write_hits(spark, inbox, "b", [("c", "2", 30, 0), ("c", "3", 60 + 1e-6, 0), ("late", "l", -300, 310)])
+    paths = lambda name: hit_streams.StreamPaths(f"{inbox}/*", f"{out}/{name}", f"{out}/{name}-c", max_files_per_trigger=1)
+    hit_streams.hourly_hits(spark, paths("h"))
+    hit_streams.visits(spark, paths("v"))
+    assert sum(r.hits for r in hit_streams.read_hourly_hits(spark, f"{out}/h").collect()) == 4
+    found = hit_streams.read_visits(spark, f"{out}/v", finished=True).collect()
+    assert sorted((r.client_id, r.hits) for r in found) == [("c", 1), ("c", 2), ("fast", 1)]
+    assert [r.late_hits for r in hit_streams.read_late_hits(spark, f"{out}/v").collect()] == [1]
+
+
+def _session(visit_id, day, exported, pageviews, date=None):
+    """A made-up session export with one visit."""
+    row = {f.name: None for f in schemas.SESSIONS.fields}
+    totals = {f.name: None for f in schemas.SESSIONS["totals"].dataType.fields} | {"visits": 1, "pageviews": pageviews}
+    row |= {"fullVisitorId": "v", "visitId": visit_id, "visitNumber": 1, "visitStartTime": visit_id, "date": date or day.strftime("%Y%m%d")}
+    return row | {"totals": totals, "exported_at": exported, "session_date": day}
+
+
+def _write_sessions(spark, path, rows, by_day=False):
+    writer = spark.createDataFrame(rows, schemas.SESSIONS).coalesce(1).write.mode("overwrite")
+    (writer.partitionBy("session_date") if by_day else writer).parquet(path)
+
+
+def test_sessions_restated_months_later_count(spark):
+    inbox, out = tempfile.mkdtemp(prefix="inbox-"), tempfile.mkdtemp(prefix="out-")
+    january, december, later = datetime.date(2017, 1, 5), datetime.date(2017, 12, 5), datetime.datetime(2018, 1, 1)
+    _write_sessions(spark, f"{inbox}/a", [_session(1, january, datetime.datetime(2017, 1, 6), 1), _session(2, december, datetime.datetime(2017, 12, 6), 5)])
+    session_streams.monthly_traffic_stream(spark, f"{inbox}/*", f"{out}/o", f"{out}/c")
+    _write_sessions(spark, f"{inbox}/b", [_session(1, january, later, 4), _session(3, january, later, 6)])
+    session_streams.monthly_traffic_stream(spark, f"{inbox}/*", f"{out}/o", f"{out}/c")
+    found = {r.month: (r.visits, r.pageviews) for r in session_streams.read_monthly_traffic(spark, f"{out}/o").collect()}
+    assert found == {"201701": (2, 10), "201712": (1, 5)}
+
+
+def test_a_corrected_day_replaces_what_was_loaded(spark):
+    out = tempfile.mkdtemp(prefix="out-")
+    day, other, exported = datetime.date(2017, 1, 5), datetime.date(2017, 1, 6), datetime.datetime(2017, 1, 7)
+    bad = _session(2, day, exported, 1, date="20170109")
+
+    def load(rows, by_day):
+        _write_sessions(spark, f"{out}/in", rows, by_day)
+        found = session_streams.ingest_session_exports(spark, f"{out}/in", f"{out}/good", f"{out}/bad").collect()
+        stored = [spark.read.schema(schemas.SESSIONS).parquet(f"{out}/{t}").count() for t in ("good", "bad")]
+        return sorted(tuple(r) for r in found), stored
+
+    assert load([_session(1, day, exported, 1), bad, _session(9, other, exported, 1)], True) == ([(day, 2, 1, 1), (other, 1, 1, 0)], [2, 1])
+    assert load([_session(1, day, exported, 1), _session(2, day, exported, 1)], False) == ([(day, 2, 2, 0)], [3, 0])
+    assert load([bad], True) == ([(day, 1, 0, 1)], [1, 1])
+    spark.range(1).write.parquet(f"{out}/strange")
+    with pytest.raises(ValueError):
+        session_streams.ingest_session_exports(spark, f"{out}/strange", f"{out}/good", f"{out}/bad")
+
+
+def test_a_clean_export_breaks_no_rule(spark):
+    out = tempfile.mkdtemp(prefix="out-")
+    rows = [_session(1, datetime.date(2017, 1, 5), datetime.datetime(2017, 1, 6), 1)]
+    found = quality.validate_sessions(spark, spark.createDataFrame(rows, schemas.SESSIONS), f"{out}/q").collect()
+    assert [r.violations for r in found] == [0] * 5
