@@ -1,6 +1,6 @@
 """Prepares the ``documents`` table for language-model training, from raw texts to packed sequences.
 
-Each stage gets the documents that its predecessor kept, and returns those it keeps with their
+Each stage reads the documents that its predecessor kept from Parquet files, and returns those it keeps with their
 columns unchanged; the last returns the packing plan. Rows are judged one by one, so missing or
 repeated ids do no harm, and an empty table passes through all stages.
 """
@@ -22,11 +22,15 @@ from shoplens.llm.tables import documents, saved
 
 
 def _keep(docs: DataFrame, judge: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
-    """The rows of ``docs`` that ``judge`` returns; it gets them with a number each, and returns the numbers to keep."""
+    """The rows of ``docs`` that ``judge`` returns; it gets them with a number each, and returns the numbers to keep.
+
+    The number is a hash of a row's place in its Parquet file, so it stays the same however often
+    the file is read. Were two of very many rows ever to share one, both would stay if either does.
+    """
     number = "row"
     while number in docs.columns:
         number += "_"
-    numbered = saved(docs.withColumn(number, F.monotonically_increasing_id()), "numbered-documents")
+    numbered = docs.withColumn(number, F.xxhash64("_metadata.file_path", "_metadata.row_index"))
     return numbered.join(judge(numbered, number).toDF(number), number, "left_semi").select(docs.columns)
 
 

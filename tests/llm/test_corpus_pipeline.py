@@ -6,10 +6,12 @@ import corpus_pipeline
 from corpus_fixtures import make_docs
 from odd_texts import ODD_TEXTS
 
+from shoplens.llm.tables import saved
+
 
 def apply(spark, docs, stages):
     for _, stage in stages:
-        docs = stage(spark, docs, "")
+        docs = stage(spark, saved(docs, "stage-input"), "")
     return docs
 
 
