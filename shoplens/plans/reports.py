@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions import day_label, micros_to_units, month_label, ratio, rounded_percent, rounded_units_per, week_label
+from shoplens.operators.pairs import pairs_within
 from shoplens.operators.summaries import (
     any_product,
     collect_products,
@@ -347,16 +348,20 @@ def co_purchased_products(
 def co_purchased_products_all_anchors(sessions: DataFrame, start="2017-07-01", end="2017-07-31") -> DataFrame:
     """``co_purchased_products`` for every non-NULL product name at once.
 
-    Each visitor's paid quantities are first summed per name, so a visitor
-    contributes at most (names bought) x (names bought) rows to the join, no
-    matter how many sessions or rows they have; the join output is then summed
-    per (anchor, product) with a map-side partial aggregation.
+    Each visitor's paid quantities are first summed per name. The pairs of a
+    visitor's names are then built in cells (``shoplens.operators.pairs``), so
+    one who bought very many products is spread over many tasks.
     """
-    per_visitor = _paid_quantities_per_visitor(sessions, start, end)
-    anchors = per_visitor.where(F.col("name").isNotNull()).select("fullVisitorId", F.col("name").alias("anchor"))
+    # A struct holds the name, so that products without one take part in pairs too.
+    bought = _paid_quantities_per_visitor(sessions, start, end).select("fullVisitorId", F.struct("name").alias("item"), "quantity")
+    others = pairs_within(bought, "fullVisitorId", "item", "quantity").select(
+        F.col("left.name").alias("anchor"), F.col("right.name").alias("product"), F.col("right_value").alias("quantity")
+    )
+    itself = bought.select(F.col("item.name").alias("anchor"), F.col("item.name").alias("product"), "quantity")
     return (
-        anchors.join(per_visitor, "fullVisitorId")
-        .groupBy("anchor", F.col("name").alias("product"))
+        others.unionByName(itself)
+        .where(F.col("anchor").isNotNull())
+        .groupBy("anchor", "product")
         .agg(F.sum("quantity").alias("quantity"))
     )
 

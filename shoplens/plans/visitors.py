@@ -8,11 +8,12 @@ large number of sessions is spread over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions import micros_to_units, month_label, ratio
 from shoplens.operators.ranks import rows_below
+from shoplens.operators.storage import shared_dir
 from shoplens.operators.versions import final_sessions
 
 LIFETIME_FIELDS = ("totals.transactions", "totals.transactionRevenue", "totals.pageviews")
@@ -86,26 +87,37 @@ TIME_TO_PURCHASE_FIELDS = ("visitStartTime", "totals.transactions")
 
 
 def time_to_first_purchase(sessions: DataFrame) -> DataFrame:
-    """Per buyer: first visit and first purchase start times, sessions before the purchase, and whole days between."""
+    """Per buyer: first visit and first purchase start times, sessions before the purchase, and whole days between.
+
+    Sessions are ordered within (visitor, day); one row per day then carries
+    the number of earlier sessions across days.
+    """
+    day = F.floor(F.col("visitStartTime") / F.lit(86400))
     s = final_sessions(sessions).select(
-        "fullVisitorId", F.col("visitStartTime").alias("start"), _purchase().alias("buy")
+        "fullVisitorId", F.col("visitStartTime").alias("start"), _purchase().alias("buy"), day.alias("day")
     )
-    firsts = (
-        s.groupBy("fullVisitorId")
-        .agg(F.min("start").alias("first_visit"), F.min(F.when(F.col("buy"), F.col("start"))).alias("first_purchase"))
-        .where(F.col("first_purchase").isNotNull())
-    )
-    before = (
-        s.join(firsts.select("fullVisitorId", "first_purchase"), "fullVisitorId")
-        .groupBy("fullVisitorId")
-        .agg(F.count(F.when(F.col("start") < F.col("first_purchase"), F.lit(1))).alias("sessions_before"))
+    same_day = Window.partitionBy("fullVisitorId", "day").orderBy("start").rangeBetween(Window.unboundedPreceding, -1)
+    days = (
+        s.withColumn("earlier", F.count(F.lit(1)).over(same_day))
+        .groupBy("fullVisitorId", "day")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.min("start").alias("first_visit"),
+            F.min(F.when(F.col("buy"), F.struct("start", "earlier"))).alias("purchase"),
+        )
     )
-    return firsts.join(before, "fullVisitorId").select(
-        F.col("fullVisitorId").alias("visitor_id"),
-        "first_visit",
-        "first_purchase",
-        "sessions_before",
-        F.floor((F.col("first_purchase") - F.col("first_visit")) / F.lit(86400)).cast("long").alias("days"),
+    previous_days = Window.partitionBy("fullVisitorId").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("n").over(previous_days), F.lit(0)) + F.col("purchase.earlier")
+    return (
+        days.withColumn("before", before)
+        .groupBy(F.col("fullVisitorId").alias("visitor_id"))
+        .agg(
+            F.min("first_visit").alias("first_visit"),
+            F.min("purchase.start").alias("first_purchase"),
+            F.min("before").alias("sessions_before"),
+        )
+        .where(F.col("first_purchase").isNotNull())
+        .withColumn("days", F.floor((F.col("first_purchase") - F.col("first_visit")) / F.lit(86400)).cast("long"))
     )
 
 
@@ -177,8 +189,15 @@ def first_last_touch_attribution(sessions: DataFrame, lookback_days: int = 30) -
 RFM_FIELDS = ("totals.transactions", "totals.transactionRevenue")
 
 
-def _score(below) -> F.Column:
-    return F.least(F.lit(5), F.lit(1) + F.floor(F.lit(5) * below)).cast("int")
+def _score_steps(buyers: DataFrame, metric: str) -> list:
+    """The smallest values of ``metric`` that score 2, 3, 4 and 5; None where no buyer scores as much."""
+    ranked = rows_below(buyers.select(metric), metric)
+    reached = [F.min(F.when(5 * F.col("below") >= k * F.col("total"), F.col(metric))) for k in range(1, 5)]
+    return list(ranked.agg(*reached).first())
+
+
+def _score(metric: str, steps: list) -> Column:
+    return sum((F.when(F.col(metric) >= F.lit(v), 1).otherwise(0) for v in steps if v is not None), F.lit(1)).cast("int")
 
 
 def visitor_rfm_scores(sessions: DataFrame) -> DataFrame:
@@ -187,40 +206,33 @@ def visitor_rfm_scores(sessions: DataFrame) -> DataFrame:
     A score is ``1 + floor(5 r)`` capped at 5, where ``r`` is the fraction of
     buyers with a strictly worse value (longer since the last purchase, fewer
     purchase sessions, less revenue). Ranks are exact and computed without a
-    single-task global sort (see ``shoplens.operators.ranks``).
+    single-task global sort (see ``shoplens.operators.ranks``). Only the four
+    values at which each score rises are read back, so buyers are scored row by
+    row, however many share a value.
     """
-    s = final_sessions(sessions)
+    shared_dir(sessions.sparkSession)
     # One scalar: the last reporting day of the table (every version of a session has its day).
     last_day = sessions.agg(F.max("session_date")).first()[0]
     buyers = (
-        s.where(_purchase())
+        final_sessions(sessions)
+        .where(_purchase())
         .groupBy("fullVisitorId")
         .agg(
             F.max("session_date").alias("last_purchase"),
             F.count(F.lit(1)).alias("frequency"),
             F.coalesce(F.sum("totals.transactionRevenue"), F.lit(0)).alias("micros"),
         )
-        .select(
-            "fullVisitorId",
-            F.datediff(F.lit(last_day), "last_purchase").alias("recency_days"),
-            "frequency",
-            "micros",
-        )
+        .withColumn("recency_days", F.datediff(F.lit(last_day), "last_purchase"))
         .withColumn("neg_recency", -F.col("recency_days"))
+        .checkpoint()  # one row per buyer, ranked three times and then scored
     )
-    scores = {}
-    for metric in ("neg_recency", "frequency", "micros"):
-        ranked = rows_below(buyers.select(metric), metric)
-        scores[metric] = ranked.select(metric, _score(F.col("below") / F.col("total")).alias(f"{metric}_score"))
-    out = buyers
-    for metric, table in scores.items():
-        out = out.join(table, metric)
-    return out.select(
+    score = {metric: _score(metric, _score_steps(buyers, metric)) for metric in ("neg_recency", "frequency", "micros")}
+    return buyers.select(
         F.col("fullVisitorId").alias("visitor_id"),
-        F.col("recency_days").cast("int").alias("recency_days"),
+        "recency_days",
         "frequency",
         micros_to_units("micros").alias("monetary"),
-        F.col("neg_recency_score").alias("r_score"),
-        F.col("frequency_score").alias("f_score"),
-        F.col("micros_score").alias("m_score"),
+        score["neg_recency"].alias("r_score"),
+        score["frequency"].alias("f_score"),
+        score["micros"].alias("m_score"),
     )
