@@ -501,3 +501,9 @@ def revenue_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def customer_lifetime_value_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.customer_lifetime_value_prediction(_sessions(spark, tables_dir, models.VALUE_FIELDS))
+
+
+def prediction_backtests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Errors of the value, propensity and next-action models on days they have not seen, beside simple guesses."""
+    fields = dict.fromkeys(models.VALUE_FIELDS + models.PROPENSITY_FIELDS + models.ACTION_FIELDS)
+    return models.prediction_backtests(_sessions(spark, tables_dir, tuple(fields)))
