@@ -5,7 +5,8 @@ a hash of its words, and the pages of the host that carry it are counted. Lines
 limit do not count as content, and a document that loses most of its words this way is rejected.
 
 Copies of one page are not evidence of boilerplate: they share all their lines. So
-pages that also share another frequent line, the same one, count once.
+pages that are near copies of each other as a whole count once. All other pages count,
+however many frequent lines they have in common.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.llm.near_dedup import near_duplicates
 from shoplens.llm.tables import saved
 from shoplens.llm.words import blocks, find_words, flat_text, lower_ascii, span_hashes, window_starts
 
@@ -34,7 +36,7 @@ MAX_PAGES = 20
 MIN_KEPT_PERCENT = 30
 
 FEATURES = (
-    "row long, doc_id long, host string, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
+    "row long, doc_id long, host string, text_key long, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
     "lines array<struct<line: long, n: int>>"
 )
 
@@ -100,23 +102,26 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = np.searchsorted(line_doc, np.arange(len(batch) + 1)).astype(np.int32)
         lines = pa.StructArray.from_arrays([pa.array(line), pa.array(n.astype(np.int32))], names=["line", "n"])
         yield pa.RecordBatch.from_arrays(
-            [pa.array(np.arange(row, row + len(batch))), batch.column("doc_id"), batch.column("host")]
+            [pa.array(np.arange(row, row + len(batch))), batch.column("doc_id"), batch.column("host"), batch.column("text_key")]
             + [pa.array(c.astype(np.int64)) for c in counts.values()]
             + [pa.ListArray.from_arrays(pa.array(first), lines)],
-            names=["row", "doc_id", "host", *counts, "lines"],
+            names=["row", "doc_id", "host", "text_key", *counts, "lines"],
         )
         row += len(batch)
 
 
-def _frequent_lines(lines: DataFrame, max_pages: int) -> DataFrame:
-    """``host, line`` of lines on more than ``max_pages`` pages; copies of a page count once."""
+def _frequent_lines(lines: DataFrame, texts: DataFrame, max_pages: int) -> DataFrame:
+    """``host, line`` of lines on more than ``max_pages`` pages; near copies of a page count once.
+
+    ``texts`` has the ``text`` of each ``text_key``. Only pages with a line on that many rows are compared.
+    """
     key = ["host", "line"]
     often = lines.groupBy(key).agg(F.count("*").alias("pages")).where(F.col("pages") > max_pages).select(key)
-    often = saved(lines.join(often, key), "repeated-lines")
-    lowest = often.groupBy("row").agg(F.slice(F.array_sort(F.collect_list("line")), 1, 2).alias("low"))
-    other = F.when(F.col("low")[0] != F.col("line"), F.col("low")[0]).otherwise(F.get("low", F.lit(1)))
-    pages = often.join(lowest, "row").select(*key, F.coalesce(other, F.col("row")).alias("page"), other.isNull().alias("alone"))
-    return pages.distinct().groupBy(key).agg(F.count("*").alias("pages")).where(F.col("pages") > max_pages).select(key)
+    often = saved(lines.join(often, key).select(*key, "text_key").distinct(), "repeated-lines")
+    compared = texts.join(often.select("text_key").distinct(), "text_key", "left_semi").select(F.col("text_key").alias("doc_id"), "text")
+    pages = near_duplicates(compared).select(F.col("doc_id").alias("text_key"), F.col("component_id").alias("page")).distinct()
+    pages = often.join(pages, "text_key").select(*key, "page").distinct()
+    return pages.groupBy(key).agg(F.count("*").alias("pages")).where(F.col("pages") > max_pages).select(key)
 
 
 def judge_quality(docs: DataFrame, host: str = "source", max_pages: int = MAX_PAGES) -> DataFrame:
@@ -130,10 +135,11 @@ def judge_quality(docs: DataFrame, host: str = "source", max_pages: int = MAX_PA
     Null and empty texts fail. Rows without a host are one host. A line counts once for each row.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"))
+    docs = docs.withColumn("text_key", F.xxhash64("text"))
     features = saved(docs.mapInArrow(_features, FEATURES), "quality-features")
-    lines = features.select("row", "host", F.explode("lines").alias("l")).groupBy("row", "host", F.col("l.line").alias("line")).agg(F.sum("l.n").alias("n"))
+    lines = features.select("row", "host", "text_key", F.explode("lines").alias("l")).groupBy("row", "host", "text_key", F.col("l.line").alias("line")).agg(F.sum("l.n").alias("n"))
     lines = saved(lines, "lines")
-    lost = lines.join(_frequent_lines(lines.drop("n"), max_pages), ["host", "line"]).groupBy("row").agg(F.sum("n").alias("n_boilerplate_words"))
+    lost = lines.join(_frequent_lines(lines, docs, max_pages), ["host", "line"]).groupBy("row").agg(F.sum("n").alias("n_boilerplate_words"))
     base_failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     left = F.col("n_words") - F.col("n_boilerplate_words")
     return (

@@ -155,6 +155,17 @@ def test_boilerplate_of_one_source_empties_its_pages(make_docs):
     assert all(kept[k] for k, *_ in rich + other + copies)
 
 
+def test_boilerplate_of_several_lines(make_docs):
+    header = "home shop cart help about terms press jobs"
+    footer = "blog log in register now\nall prices include tax and shipping"
+    own = lambda k, n: " ".join(f"w{k}x{j}" for j in range(n))
+    pages = [(k, f"{header}\n{own(k, 5)}\n{footer}", None, "shop") for k in range(30)]
+    rich = [(100 + k, f"{header}\n{own(100 + k, 40)}\n{footer}", None, "shop") for k in range(30)]
+    rows = {r.doc_id: r for r in judge_quality(make_docs(pages + rich)).collect()}
+    assert {r.n_boilerplate_words for r in rows.values()} == {19}
+    assert [k for k in sorted(rows) if rows[k].kept] == [k for k, *_ in rich]
+
+
 def test_languages_of_held_out_documents(spark, make_docs):
     docs = documents(spark, small_tables())
     held_out = F.col("doc_id") % 5 == 0
