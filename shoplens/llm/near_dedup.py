@@ -3,7 +3,7 @@
 Each text becomes a set of word shingles. One hash per shingle fills all bins of
 the signature (no repeated hashing); empty bins borrow from a randomly chosen full
 bin, the same one for every document, which keeps the estimate unbiased. Bands of
-the signature name buckets. Within a bucket, documents are compared with two
+the signature name buckets. Within a bucket, documents are first compared with two
 centres only, so the pairs grow with the bucket's size and not with its square:
 
 - the member that shares most buckets with others, usually the text that the
@@ -11,7 +11,9 @@ centres only, so the pairs grow with the bucket's size and not with its square:
 - a member chosen by hash, another one in each bucket.
 
 Pairs are then confirmed on the full shingle sets, and confirmed links form
-components.
+components. Where a bucket's members end in several components, as with texts made from one
+template, members outside its largest one are compared with all others that share one of
+their rarest shingles. Two sets that are similar enough always do.
 """
 
 from __future__ import annotations
@@ -119,11 +121,15 @@ def _sets(shingle_words: int):
     return run
 
 
-def _candidates(sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``a < b`` of shingle sets to confirm: each bucket's members with its two centres."""
+def _bucket_members(sets: DataFrame) -> DataFrame:
+    """``bucket, set_key, n_shingles, members`` of buckets with several members."""
     members = sets.select("set_key", "n_shingles", F.explode("buckets").alias("bucket"))
     sizes = members.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
-    members = saved(members.join(sizes, "bucket"), "near-buckets")
+    return saved(members.join(sizes, "bucket"), "near-buckets")
+
+
+def _centre_pairs(members: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a < b`` of shingle sets to confirm: each bucket's members with its two centres."""
     reach = members.groupBy("set_key").agg(F.sum("members").alias("reach"))
     members = members.join(reach, "set_key")
     centres = members.groupBy("bucket").agg(
@@ -143,6 +149,49 @@ def _candidates(sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _rare_shingle_pairs(members: DataFrame, roots: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a < b`` to confirm between the components that meet in a bucket.
+
+    Shingles are ordered by how many sets have them. Sets that overlap enough share a shingle so
+    early in both orders that the shingles from there on can still make up the overlap.
+    """
+    placed = members.join(roots.withColumnRenamed("node", "set_key"), "set_key", "left").select("bucket", "set_key", F.coalesce("root", "set_key").alias("root"))
+    largest = (
+        placed.groupBy("bucket", "root").agg(F.count("*").alias("n"))
+        .groupBy("bucket").agg(F.max(F.struct("n", "root")).alias("top"), F.count("*").alias("roots"))
+        .where("roots > 1")
+        .select("bucket", F.col("top.root").alias("largest"))
+    )
+    mixed = saved(placed.join(largest, "bucket").groupBy("set_key", "root").agg(F.max(F.col("root") != F.col("largest")).alias("loose")), "near-mixed")
+    shingles = mixed.join(full, "set_key").select("set_key", F.explode("shingles").alias("shingle"))
+    uses = shingles.groupBy("shingle").agg(F.count("*").alias("uses"))
+    ordered = shingles.join(uses, "shingle").groupBy("set_key").agg(F.array_sort(F.collect_list(F.struct("uses", "shingle"))).alias("s"))
+    ordered = ordered.withColumn("n", F.size("s"))
+    early = F.slice("s", 1, F.floor(F.col("n") * (100 - percent) / 100).cast("int") + 1)
+    rare = ordered.select("set_key", "n", F.posexplode(early).alias("at", "s")).where("s.uses > 1")
+    rare = saved(rare.join(mixed, "set_key").select("set_key", "root", "loose", "n", "at", "s.shingle"), "near-rare-shingles")
+    a, b = rare.where("loose").alias("a"), rare.alias("b")
+    reaches = lambda side: (F.col(f"{side}.n") - F.col(f"{side}.at")) * (100 + percent) >= (F.col("a.n") + F.col("b.n")) * percent
+    once = ~F.col("b.loose") | (F.col("a.set_key") < F.col("b.set_key"))
+    near_size = F.least("a.n", "b.n") * 100 >= F.greatest("a.n", "b.n") * percent
+    return (
+        a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.root") != F.col("b.root")) & once & near_size & reaches("a") & reaches("b"))
+        .select(F.least("a.set_key", "b.set_key").alias("a"), F.greatest("a.set_key", "b.set_key").alias("b"))
+        .distinct()
+    )
+
+
+def _confirmed(pairs: DataFrame, full: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose full shingle sets are similar enough."""
+    side = lambda name: full.select(F.col("set_key").alias(name), F.col("shingles").alias(f"{name}_set"))
+    common = F.size(F.array_intersect("a_set", "b_set"))
+    return (
+        pairs.join(side("a"), "a").join(side("b"), "b")
+        .where(common * 100 >= (F.size("a_set") + F.size("b_set") - common) * percent)
+        .select("a", "b")
+    )
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Per row ``doc_id, n_shingles, component_id, kept``: groups of texts linked by Jaccard similarity.
 
@@ -166,19 +215,15 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         .agg(F.min("doc_id").alias("first_id"), F.first("buckets").alias("buckets")),
         "near-sets",
     )
-    pairs = saved(_candidates(sets, percent), "near-pairs")
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
-    wanted = ends.join(sets, "set_key").select(F.col("first_id").alias("doc_id")).distinct()
+    members = _bucket_members(sets)
+    wanted = members.select("set_key").distinct().join(sets, "set_key").select(F.col("first_id").alias("doc_id")).distinct()
     full = docs.join(wanted, "doc_id", "left_semi").mapInArrow(_sets(shingle_words), "set_key binary, shingles array<long>")
     full = saved(full.groupBy("set_key").agg(F.first("shingles").alias("shingles")), "near-full-sets")
-    side = lambda name: full.select(F.col("set_key").alias(name), F.col("shingles").alias(f"{name}_set"))
-    common = F.size(F.array_intersect("a_set", "b_set"))
-    links = (
-        pairs.join(side("a"), "a").join(side("b"), "b")
-        .where(common * 100 >= (F.size("a_set") + F.size("b_set") - common) * percent)
-        .select("a", "b")
-    )
-    roots = saved(connected_components(links), "near-roots")
+    roots = saved(connected_components(_confirmed(_centre_pairs(members, percent), full, percent)), "near-roots")
+    more = saved(_confirmed(_rare_shingle_pairs(members, roots, full, percent), full, percent), "near-links")
+    if not more.isEmpty():
+        links = roots.select(F.col("node").alias("a"), F.col("root").alias("b")).union(more)
+        roots = saved(connected_components(links), "near-roots")
     named = roots.join(sets.select(F.col("set_key").alias("node"), "first_id"), "node")
     lowest = named.groupBy("root").agg(F.min("first_id").alias("lowest"))
     joined = roots.join(lowest, "root").select(F.col("node").alias("set_key"), "lowest")

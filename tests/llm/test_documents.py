@@ -95,6 +95,15 @@ def test_near_duplicates_compare_all_pairs(make_docs, n):
     assert near_duplicates(make_docs([])).count() == 0
 
 
+def test_near_duplicates_within_a_template_family(make_docs):
+    template = [f"t{k}" for k in range(84)]
+    texts = []
+    for pair in range(150):  # 89 of 111 words in common, but only 84 of 116 with the other pairs
+        texts += [" ".join(template + [f"p{pair}x{k}" for k in range(5)] + [f"d{pair}x{side}x{k}" for k in range(11)]) for side in (0, 1)]
+    found = {r.doc_id: r.component_id for r in near_duplicates(make_docs(enumerate(texts)), 1, 80).collect()}
+    assert found == {k: k - k % 2 for k in range(300)}
+
+
 def repeated_line_numbers(docs, min_words):
     """Lines of every shortest passage that also stands earlier."""
     passages = []
