@@ -98,11 +98,12 @@ def _sign(shingle_words: int):
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id"),
+                    batch.column("text_key"),
                     pa.array(size.astype(np.int64)),
                     _key_array(_set_keys(keys, first)),
                     pa.ListArray.from_arrays(pa.array(ends), pa.array(name.reshape(-1).view(np.int64))),
                 ],
-                names=["doc_id", "n_shingles", "set_key", "buckets"],
+                names=["doc_id", "text_key", "n_shingles", "set_key", "buckets"],
             )
 
     return run
@@ -205,19 +206,19 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     judged one by one. A row without ``doc_id`` joins its group but never names it; alone,
     its component is null, and it is kept only then.
     """
-    docs = id_and_text(docs)
+    docs = id_and_text(docs).withColumn("text_key", F.xxhash64("text"))
     signed = saved(
-        docs.mapInArrow(_sign(shingle_words), "doc_id long, n_shingles long, set_key binary, buckets array<long>"), "near-signatures"
+        docs.mapInArrow(_sign(shingle_words), "doc_id long, text_key long, n_shingles long, set_key binary, buckets array<long>"), "near-signatures"
     )
     sets = saved(
         signed.where("n_shingles > 0")
         .groupBy("set_key", "n_shingles")
-        .agg(F.min("doc_id").alias("first_id"), F.first("buckets").alias("buckets")),
+        .agg(F.min("doc_id").alias("first_id"), F.min("text_key").alias("text_key"), F.first("buckets").alias("buckets")),
         "near-sets",
     )
     members = _bucket_members(sets)
-    wanted = members.select("set_key").distinct().join(sets, "set_key").select(F.col("first_id").alias("doc_id")).distinct()
-    full = docs.join(wanted, "doc_id", "left_semi").mapInArrow(_sets(shingle_words), "set_key binary, shingles array<long>")
+    wanted = members.select("set_key").distinct().join(sets, "set_key").select("text_key")
+    full = docs.join(wanted, "text_key", "left_semi").mapInArrow(_sets(shingle_words), "set_key binary, shingles array<long>")
     full = saved(full.groupBy("set_key").agg(F.first("shingles").alias("shingles")), "near-full-sets")
     roots = saved(connected_components(_confirmed(_centre_pairs(members, percent), full, percent)), "near-roots")
     more = saved(_confirmed(_rare_shingle_pairs(members, roots, full, percent), full, percent), "near-links")

@@ -104,6 +104,12 @@ def test_near_duplicates_within_a_template_family(make_docs):
     assert found == {k: k - k % 2 for k in range(300)}
 
 
+def test_near_copy_without_an_id_links_its_group(make_docs):
+    text = lambda first: " ".join(f"w{k}" for k in range(first, first + 60))
+    rows = near_duplicates(make_docs([(1, text(0)), (None, text(5)), (9, text(10))]), 1, 80).collect()
+    assert sorted((r.doc_id or 0, r.component_id, r.kept) for r in rows) == [(0, 1, False), (1, 1, True), (9, 1, False)]
+
+
 def repeated_line_numbers(docs, min_words):
     """Lines of every shortest passage that also stands earlier."""
     passages = []
