@@ -27,6 +27,11 @@ def id_and_text(docs: DataFrame, row: Column | None = None) -> DataFrame:
     return docs.select(*columns, *([] if row is None else [row.alias("row")]))
 
 
+def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """A table of a tables folder."""
+    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+
+
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ``documents`` table of a tables folder."""
-    return spark.read.parquet(f"{tables_dir.rstrip('/')}/documents.parquet")
+    return table(spark, tables_dir, "documents")
