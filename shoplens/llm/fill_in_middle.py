@@ -115,9 +115,13 @@ def fill_in_middle(docs: DataFrame, seed: int, fim_percent: int = 100, spm_perce
 
 def restored_text(output: Column, form: Column) -> Column:
     """The text that ``fill_in_middle`` turned into ``output``."""
-    parts = F.split(output, "|".join(MARKERS), -1)
+    def part(marker: str, following: str) -> Column:
+        """What stands between two markers."""
+        return F.substring_index(F.substring_index(output, following, 1), marker, -1)
+
+    middle = F.substring_index(output, MIDDLE, -1)
     return (
-        F.when(form == "psm", F.concat(parts[1], parts[3], parts[2]))
-        .when(form == "spm", F.concat(parts[2], parts[3], parts[1]))
+        F.when(form == "psm", F.concat(part(PREFIX, SUFFIX), middle, part(SUFFIX, MIDDLE)))
+        .when(form == "spm", F.concat(part(PREFIX, MIDDLE), middle, part(SUFFIX, PREFIX)))
         .otherwise(output)
     )
