@@ -2,11 +2,11 @@
 
 Menus, notices and other boilerplate stand on many pages of one host. Each line is named by
 a hash of its words, and the pages of the host that carry it are counted. Lines above the
-limit do not count as content, and a document that loses most of its words this way is rejected.
+limits do not count as content, and a document that loses most of its words this way is rejected.
 
-Copies of one page are not evidence of boilerplate: they share all their lines. So
-pages that are near copies of each other as a whole count once. All other pages count,
-however many frequent lines they have in common.
+Pages with the same text count once. Near copies count each, since pages that differ in a few words only
+may as well be menus with little else. The limit that grows with the host keeps the content of
+small groups of near copies.
 """
 
 from __future__ import annotations
@@ -19,7 +19,6 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.near_dedup import near_duplicates
 from shoplens.llm.tables import saved
 from shoplens.llm.words import blocks, find_words, flat_text, lower_ascii, span_hashes, window_starts
 
@@ -30,8 +29,9 @@ REPEAT_WORDS = 5
 MIN_WORDS = 10
 #: At most this share of the words may stand in repeated windows, in percent.
 MAX_REPEAT_PERCENT = 20
-#: A line on more pages of a host than this is boilerplate.
+#: A line on more pages of a host than this, and on more than this share of them in percent, is boilerplate.
 MAX_PAGES = 20
+MAX_PAGES_PERCENT = 1
 #: A document whose own lines hold less than this share of its words is depleted, in percent.
 MIN_KEPT_PERCENT = 30
 
@@ -110,18 +110,13 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row += len(batch)
 
 
-def _frequent_lines(lines: DataFrame, texts: DataFrame, max_pages: int) -> DataFrame:
-    """``host, line`` of lines on more than ``max_pages`` pages; near copies of a page count once.
-
-    ``texts`` has the ``text`` of each ``text_key``. Only pages with a line on that many rows are compared.
-    """
-    key = ["host", "line"]
-    often = lines.groupBy(key).agg(F.count("*").alias("pages")).where(F.col("pages") > max_pages).select(key)
-    often = saved(lines.join(often, key).select(*key, "text_key").distinct(), "repeated-lines")
-    compared = texts.join(often.select("text_key").distinct(), "text_key", "left_semi").select(F.col("text_key").alias("doc_id"), "text")
-    pages = near_duplicates(compared).select(F.col("doc_id").alias("text_key"), F.col("component_id").alias("page")).distinct()
-    pages = often.join(pages, "text_key").select(*key, "page").distinct()
-    return pages.groupBy(key).agg(F.count("*").alias("pages")).where(F.col("pages") > max_pages).select(key)
+def _frequent_lines(features: DataFrame, max_pages: int) -> DataFrame:
+    """``host, line`` of the lines that too many different texts of a host have."""
+    texts = features.groupBy("host", "text_key").agg(F.first("lines").alias("lines"))
+    hosts = texts.groupBy("host").agg(F.count("*").alias("texts"))
+    pages = texts.select("host", F.explode(F.array_distinct("lines.line")).alias("line")).groupBy("host", "line").agg(F.count("*").alias("pages"))
+    often = pages.where(F.col("pages") > max_pages).join(hosts, "host")
+    return often.where(100 * F.col("pages") > MAX_PAGES_PERCENT * F.col("texts")).select("host", "line")
 
 
 def judge_quality(docs: DataFrame, host: str = "source", max_pages: int = MAX_PAGES) -> DataFrame:
@@ -132,14 +127,15 @@ def judge_quality(docs: DataFrame, host: str = "source", max_pages: int = MAX_PA
     that the text has more than once. ``base_failed`` marks texts that are too short or
     repetitive; ``kept`` needs enough content besides the host's boilerplate as well.
 
-    Null and empty texts fail. Rows without a host are one host. A line counts once for each row.
+    Null and empty texts fail. Rows without a host are one host. A line counts once for each different text,
+    however often the text holds it or comes itself.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"))
     docs = docs.withColumn("text_key", F.xxhash64("text"))
     features = saved(docs.mapInArrow(_features, FEATURES), "quality-features")
-    lines = features.select("row", "host", "text_key", F.explode("lines").alias("l")).groupBy("row", "host", "text_key", F.col("l.line").alias("line")).agg(F.sum("l.n").alias("n"))
-    lines = saved(lines, "lines")
-    lost = lines.join(_frequent_lines(lines, docs, max_pages), ["host", "line"]).groupBy("row").agg(F.sum("n").alias("n_boilerplate_words"))
+    frequent = saved(_frequent_lines(features, max_pages), "frequent-lines")
+    lines = features.select("row", "host", F.explode("lines").alias("l")).select("row", "host", "l.line", "l.n")
+    lost = lines.join(frequent, ["host", "line"]).groupBy("row").agg(F.sum("n").alias("n_boilerplate_words"))
     base_failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     left = F.col("n_words") - F.col("n_boilerplate_words")
     return (

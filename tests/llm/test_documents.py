@@ -164,12 +164,33 @@ def test_boilerplate_of_one_source_empties_its_pages(make_docs):
     pages = [(k, f"{own(k, 4)}\n{menu}", None, "shop") for k in range(30)]
     rich = [(100 + k, f"{own(k, 40)}\n{menu}", None, "shop") for k in range(30)]
     other = [(200, f"{own(9, 4)}\n{menu}", None, "blog")]
-    copies = [(300 + k, f"{own(500, 30)}\n{own(501, 30)}\n{own(k, 5)}", None, "shop") for k in range(60)]
+    copies = [(300 + k, f"{own(500, 30)}\n{own(501, 30)}", None, "shop") for k in range(60)]
     kept = {r.doc_id: r.kept for r in judge_quality(make_docs(pages + rich + other + copies)).collect()}
     assert not any(kept[k] for k, *_ in pages)
     assert all(kept[k] for k, *_ in rich + other + copies)
 
 
+def test_pages_that_are_almost_all_menu(make_docs):
+    menu = "\n".join(" ".join(f"menu{line}x{k}" for k in range(10)) for line in range(6))
+    kept = {r.doc_id: (r.kept, r.n_boilerplate_words) for r in judge_quality(make_docs([(k, f"{menu}\nown{k} text{k}", None, "shop") for k in range(200)])).collect()}
+    assert kept == {k: (False, 60) for k in range(200)}
+
+
+def test_boilerplate_verdicts_compare_with_plain_counts(make_docs):
+    rng = random.Random(6)
+    lines = [" ".join(f"w{k}x{j}" for j in range(rng.randint(1, 8))) for k in range(60)]
+    texts = ["\n".join([*rng.choices(lines, weights=[1 / (k + 1) for k in range(60)], k=rng.randint(1, 6)), f"own{k % 900} words"]) for k in range(1000)]
+    hosts = [rng.choice(["a", "b", None]) for _ in texts]
+    found = {r.doc_id: r for r in judge_quality(make_docs([(k, t, None, h) for k, (t, h) in enumerate(zip(texts, hosts))]), max_pages=30).collect()}
+    distinct = set(zip(hosts, texts))
+    pages = Counter((h, line) for h, t in distinct for line in set(t.split("\n")))
+    for k, (text, host) in enumerate(zip(texts, hosts)):
+        lost = sum(len(line.split()) for line in text.split("\n") if pages[host, line] > 30)
+        row = found[k]
+        assert row.n_boilerplate_words == lost
+        assert row.kept == (not row.base_failed and 100 * (row.n_words - lost) >= 30 * row.n_words)
+
+
 def test_boilerplate_of_several_lines(make_docs):
     header = "home shop cart help about terms press jobs"
     footer = "blog log in register now\nall prices include tax and shipping"
