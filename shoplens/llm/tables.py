@@ -2,12 +2,37 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.operators.storage import new_output_dir
 
 
+#: For each open ``tables_written`` its folders.
+_open: list[list[str]] = []
+
+
+@contextmanager
+def tables_written() -> Iterator[list[str]]:
+    """The folders of all tables that ``saved`` writes meanwhile, in order."""
+    folders: list[str] = []
+    _open.append(folders)
+    try:
+        yield folders
+    finally:
+        _open.pop()
+
+
+def delete_tables(spark: SparkSession, folders: Iterable[str]) -> None:
+    """Deletes folders from ``tables_written`` that nothing reads any more."""
+    for folder in folders:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to a new folder under the shared folder and read back.
 
@@ -18,6 +43,8 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     folder = new_output_dir(spark, name)
     schema = df.schema
     df.write.parquet(folder)
+    for folders in _open:
+        folders.append(folder)
     return spark.read.schema(schema).parquet(folder)
 
 
