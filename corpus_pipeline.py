@@ -18,20 +18,26 @@ from shoplens.llm.near_dedup import near_duplicates
 from shoplens.llm.packing import pack_documents
 from shoplens.llm.quality import judge_quality
 from shoplens.llm.queries import tokenizer_file
-from shoplens.llm.tables import documents, saved
+from shoplens.llm.tables import delete_tables, documents, saved, tables_written
 
 
 def _keep(docs: DataFrame, judge: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
-    """The rows of ``docs`` that ``judge`` returns; it gets them with a number each, and returns the numbers to keep.
+    """The rows of ``docs`` that ``judge`` keeps; it gets them with a number each, and returns ``number, kept``.
 
-    The number is a hash of a row's place in its Parquet file, so it stays the same however often
+    Only the numbers of the dropped rows are stored and joined. They are few, so Spark can send them to
+    all tasks and need not move the texts, unless their table is too large for that. The
+    number is a hash of a row's place in its Parquet file, so it stays the same however often
     the file is read. Were two of very many rows ever to share one, both would stay if either does.
     """
     number = "row"
     while number in docs.columns:
         number += "_"
     numbered = docs.withColumn(number, F.xxhash64("_metadata.file_path", "_metadata.row_index"))
-    return numbered.join(judge(numbered, number).toDF(number), number, "left_semi").select(docs.columns)
+    with tables_written() as folders:
+        judged = judge(numbered, number).toDF(number, "kept").groupBy(number).agg(F.max("kept").alias("kept"))
+        dropped = saved(judged.where("not kept").select(number), "dropped-rows")
+    delete_tables(docs.sparkSession, folders[:-1])
+    return numbered.join(dropped, number, "left_anti").select(docs.columns)
 
 
 def _by_number(docs: DataFrame, number: str) -> DataFrame:
@@ -48,22 +54,22 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     model = learn_languages(docs)
     if not model.languages:
         return docs
-    return _keep(docs, lambda rows, number: predict_language(_by_number(rows, number), model).where("not ambiguous").select("doc_id"))
+    return _keep(docs, lambda rows, number: predict_language(_by_number(rows, number), model).select("doc_id", ~F.col("ambiguous")))
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops texts that are too short, repeat themselves or consist of their source's boilerplate."""
-    return _keep(docs, lambda rows, number: judge_quality(_by_number(rows, number)).where("kept").select("doc_id"))
+    return _keep(docs, lambda rows, number: judge_quality(_by_number(rows, number)).select("doc_id", "kept"))
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents with identical texts keeps the one with the largest id."""
-    return _keep(docs, lambda rows, number: exact_duplicates(rows, number).where("kept").select("row"))
+    return _keep(docs, lambda rows, number: exact_duplicates(rows, number).select("row", "kept"))
 
 
 def distinct_contents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one document of each group of near copies: five-word shingles that overlap by 80 percent or more."""
-    return _keep(docs, lambda rows, number: near_duplicates(_by_number(rows, number), shingle_words=5, percent=80).where("kept").select("doc_id"))
+    return _keep(docs, lambda rows, number: near_duplicates(_by_number(rows, number), shingle_words=5, percent=80).select("doc_id", "kept"))
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -81,8 +87,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Applies all stages to the ``documents`` table of a folder; each one's result is stored before the next begins."""
-    docs = documents(spark, sf_dir)
+    """Applies all stages to the ``documents`` table of a folder; each one's result is stored before the next begins.
+
+    Tables that no later stage reads are deleted on the way.
+    """
+    docs, before = documents(spark, sf_dir), []
     for name, stage in STAGES:
-        docs = saved(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        with tables_written() as folders:
+            docs = saved(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        delete_tables(spark, before + folders[:-1])
+        before = folders[-1:]
     return docs
