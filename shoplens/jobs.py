@@ -9,11 +9,14 @@ periods the reports were first written for and can be overridden by keyword.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.operators import flatten, hit_log
+from shoplens.operators import flatten, hit_log, hit_sessions, session_store
 from shoplens.operators.storage import new_output_dir
-from shoplens.plans import baskets, funnels, markov, models, pages, products, quality, refresh, reports, traffic, visitors
+from shoplens.plans import baskets, drivers, funnels, markov, models, pages, products, publish, quality, refresh, reports, restatements, traffic, visitors
+from shoplens.streaming import carts as cart_streams
 from shoplens.streaming import hits as hit_streams
 from shoplens.streaming import sessions as session_streams
 from shoplens.sources import read_catalog, read_hit_log, read_sessions, schemas, sessions
@@ -432,6 +435,57 @@ def refresh_reports(
     return refresh.refresh_reports(spark, table_path(tables_dir, "ga_sessions"), root, anchor)
 
 
+def merge_session_exports(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Merge the session export into a lasting ``store`` of final sessions (a new one by default) and list its days."""
+    store = store or new_output_dir(spark, "session-store")
+    session_store.merge_delivery(spark, _sessions(spark, tables_dir, None), store)
+    return session_store.daily_contents(session_store.read_store(spark, store))
+
+
+def restated_monthly_figures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each month's traffic as it was known at every later month end."""
+    return restatements.restated_monthly_figures(_sessions(spark, tables_dir, restatements.FIELDS))
+
+
+def build_sessions_from_hits(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Build the nested session table from the hit log, write it by day, and report monthly traffic and funnel from it."""
+    output = output or new_output_dir(spark, "sessions-from-hits")
+    sessions = hit_sessions.nested_sessions(read_hit_log(spark, table_path(tables_dir, "hit_log")))
+    sessions.hint("rebalance", "session_date").write.mode("overwrite").partitionBy("session_date").parquet(output)
+    traffic = reports.monthly_traffic(read_sessions(spark, output, reports.MONTHLY_TRAFFIC_FIELDS), None, None)
+    funnel = reports.conversion_funnel(read_sessions(spark, output, reports.FUNNEL_FIELDS), None, None)
+    counts = ["num_product_view", "num_add_to_cart", "num_purchase"]
+    return traffic.join(funnel.select("month", *counts), "month", "left").fillna(0, counts)
+
+
+def publish_anonymous_sessions(spark: SparkSession, tables_dir: str, secret: str | None = None, min_visitors: int = 20, output: str | None = None) -> DataFrame:
+    """Publish sessions under pseudonyms with rare values masked; without a ``secret``, a random one that nobody keeps."""
+    output = output or new_output_dir(spark, "anonymous-sessions")
+    sessions = _sessions(spark, tables_dir, publish.ANONYMOUS_FIELDS)
+    return publish.publish_anonymous_sessions(sessions, secret or secrets.token_hex(32), output, min_visitors)
+
+
+def publish_reporting_mart(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Publish sessions and order items as a star schema and list its tables."""
+    catalog = read_catalog(spark, table_path(tables_dir, "product_catalog"))
+    return publish.publish_reporting_mart(_sessions(spark, tables_dir, publish.MART_FIELDS), catalog, output or new_output_dir(spark, "reporting-mart"))
+
+
+def conversion_change_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each month's change in conversion rate, split into effects of the channel mix and of the channels' rates."""
+    return drivers.conversion_change_drivers(_sessions(spark, tables_dir, drivers.CONVERSION_FIELDS))
+
+
+def price_seen_before_purchase(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Prices paid beside the prices that the buyers saw when they last viewed the product."""
+    return drivers.price_seen_before_purchase(_sessions(spark, tables_dir, drivers.PRICE_FIELDS))
+
+
+def repurchase_survival_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of buyers who have not bought again, by days since their first purchase."""
+    return drivers.repurchase_survival_curve(_sessions(spark, tables_dir, ("totals.transactions",)))
+
+
 def _hit_stream_paths(spark: SparkSession, tables_dir: str, name: str) -> hit_streams.StreamPaths:
     root = new_output_dir(spark, name)
     return hit_streams.StreamPaths(
@@ -467,6 +521,13 @@ def streaming_hit_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hit_streams.read_visits(spark, paths.output, finished=True)
 
 
+def abandoned_cart_reminders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the hit log into the products that clients left in their cart for 24 hours, the end of the log counting as quiet."""
+    paths = _hit_stream_paths(spark, tables_dir, "cart-reminders")
+    cart_streams.cart_reminders(spark, paths)
+    return cart_streams.read_cart_reminders(spark, paths.output, read_catalog(spark, table_path(tables_dir, "product_catalog")), finished=True)
+
+
 def streaming_monthly_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the session exports into current per-session totals and read the monthly result."""
     root = new_output_dir(spark, "monthly-traffic-stream")

@@ -25,7 +25,7 @@ def test_matches_sql(spark, name, sf):
 
 
 STREAMS = {"ingest_hit_log_stream", "streaming_hourly_hits", "streaming_conversion_funnel", "streaming_hit_sessions",
-           "streaming_monthly_traffic"}
+           "streaming_monthly_traffic", "abandoned_cart_reminders"}
 
 
 def arrival_ordered_copy(tables_dir: str) -> str:
