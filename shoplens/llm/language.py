@@ -108,8 +108,8 @@ def learn_languages(labelled: DataFrame) -> LanguageModel:
 
 def language_scores(model: LanguageModel, votes: np.ndarray) -> np.ndarray:
     """Share of each language for rows of mean votes: the smaller the weighted loss, the larger."""
-    loss = np.logaddexp(0, -SHARPNESS * votes[:, None, :] * model.code)
-    fit = -(loss * model.trust).sum(axis=2) * SHARPNESS
+    # one language at a time, which bounds the memory however many there are
+    fit = np.stack([-SHARPNESS * (np.logaddexp(0, -SHARPNESS * votes * code) @ trust) for code, trust in zip(model.code, model.trust)], axis=1)
     fit = np.exp(fit - fit.max(axis=1, keepdims=True))
     return fit / fit.sum(axis=1, keepdims=True)
 
