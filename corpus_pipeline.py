@@ -21,11 +21,6 @@ from shoplens.llm.queries import tokenizer_file
 from shoplens.llm.tables import delete_tables, documents, saved, tables_written
 
 
-def _short_batches(spark: SparkSession) -> None:
-    """Sends texts to Python in batches of at most 4 MB, which bounds the memory of the tasks however long the texts are."""
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20)
-
-
 def _keep(docs: DataFrame, judge: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
     """The rows of ``docs`` that ``judge`` keeps; it gets them with a number each, and returns ``number, kept``.
 
@@ -37,7 +32,6 @@ def _keep(docs: DataFrame, judge: Callable[[DataFrame, str], DataFrame]) -> Data
     number = "row"
     while number in docs.columns:
         number += "_"
-    _short_batches(docs.sparkSession)
     numbered = docs.withColumn(number, F.xxhash64("_metadata.file_path", "_metadata.row_index"))
     with tables_written() as folders:
         judged = judge(numbered, number).toDF(number, "kept").groupBy(number).agg(F.max("kept").alias("kept"))
@@ -80,7 +74,6 @@ def distinct_contents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The place of every document in training sequences of 1,024 tokens."""
-    _short_batches(spark)
     return pack_documents(docs, tokenizer_file("byte_bpe_50k.json"), end_id=2, capacity=1024)
 
 

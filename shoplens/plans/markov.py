@@ -179,6 +179,8 @@ def solve_block(steps: pd.DataFrame, block: int, blocks: int, tolerance: float =
         x = new
         if moved < tolerance:
             break
+    else:
+        raise RuntimeError(f"the removal effects still move by {moved} after {max_iterations} steps")
     p = x[n, 0]
     reach = x[n, 1:]
     effect = reach * x[targets, 0] / p if p > 0 else np.zeros(len(targets))
