@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 #: A block holds at most this many bytes of text (or one longer document) and this many documents.
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 BLOCK_DOCS = 1 << 14
 
 #: Odd, hence invertible modulo 2^64.
@@ -67,7 +67,7 @@ def _power_table(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 def span_hashes(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """64-bit hash of each span ``values[start:end]``; equal spans have equal hashes wherever they lie."""
-    power, inverse = _power_table(1 << max(20, int(len(values)).bit_length()))
+    power, inverse = _power_table(1 << max(18, int(len(values)).bit_length()))
     sums = np.zeros(len(values) + 1, np.uint64)
     np.cumsum((values.astype(np.uint64) + np.uint64(1)) * power[: len(values)], out=sums[1:])
     return mix((sums[end] - sums[start]) * inverse[start])
