@@ -1,17 +1,23 @@
 """Removes passages that repeat earlier ones, by winnowing over line hashes.
 
-A passage is a run of whole lines with at least ``min_words`` words. Every stretch of that
-many words gives up its line with the smallest hash as a fingerprint. Since equal passages have
-equal stretches, they are sure to share one, while most lines are no fingerprint.
-
-Fingerprints that stand in several places lead to the documents that share something.
-There, matches are extended both ways: from each line on, the shortest passage that follows and
-the one that precedes it are compared, and every line of a passage that also stands
-earlier is removed. The first place of a passage stays.
+Passages begin and end anywhere in a text's own lines, so texts are wrapped anew: at every word begins
+a line of a few words, with a hash. A passage of ``min_words`` words gives up its smallest line hash
+as its fingerprint. Equal passages have the same one, while most lines are no fingerprint.
+
+Neighbouring passages with one fingerprint form a stretch. Places that share a fingerprint are matched in two steps:
+
+- A stretch that stands earlier as a whole is repeated. This settles the inside of long
+  copies with one row for many words.
+- Where different stretches share a fingerprint, matches are extended word by word both ways: each of
+  their passages is compared.
+
+All words of repeated passages are removed; the first place of a passage stays.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,7 +27,7 @@ from shoplens.llm.tables import saved
 KEY = ["id", "text_key"]
 
 #: White space between words: space and the control characters 0x09 to 0x0D.
-WHITE = "[ \\t\\n\\u000B\\f\\r]+"
+WHITE = " \\t\\n\\u000B\\f\\r"
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -30,83 +36,100 @@ def _keyed(docs: DataFrame) -> DataFrame:
     return docs.select(doc_id.alias("doc_id"), F.coalesce(doc_id, F.lit(-(1 << 63))).alias("id"), F.xxhash64(text).alias("text_key"), text.alias("text"))
 
 
-def _lines(docs: DataFrame) -> DataFrame:
-    """Lines with a word: place, hash, and the numbers of words before them and up to their end."""
-    lines = docs.select(*KEY, F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    trimmed = F.regexp_replace("line", f"^{WHITE}|{WHITE}$", "")
-    lines = lines.withColumn("line", trimmed).where("line <> ''")
-    lines = lines.select(*KEY, "line_no", F.xxhash64("line").alias("line"), F.size(F.split("line", WHITE)).cast("long").alias("n"))
-    lines = lines.dropDuplicates([*KEY, "line_no"])  # of rows that are equal in id and text
-    upto = F.sum("n").over(Window.partitionBy(*KEY).orderBy("line_no"))
-    return lines.withColumn("upto", upto).withColumn("before", F.col("upto") - F.col("n"))
+def _with_words(keyed: DataFrame, min_words: int, *others: str) -> DataFrame:
+    """Hashes of the words of all texts that have ``min_words`` or more."""
+    found = F.filter(F.split("text", f"[{WHITE}]+"), lambda word: word != "")
+    return keyed.select(*KEY, *others, F.transform(found, lambda word: F.xxhash64(word)).alias("words")).where(F.size("words") >= min_words)
 
 
-def _following(min_words: int):
-    """From a line on, as many lines as are needed for ``min_words`` words."""
-    return Window.partitionBy(*KEY).orderBy("before").rangeBetween(0, min_words - 1)
+def _combined(df: DataFrame, column: str, length: int, combine: Callable[[Column, Column], Column]) -> DataFrame:
+    """Replaces an array by one value for every ``length`` neighbours, doubling the neighbours that a value stands for."""
+    done = 1
+    while done < length:
+        step = min(done, length - done)
+        n = F.size(column) - step
+        df = df.withColumn(column, F.zip_with(F.slice(column, 1, n), F.slice(column, step + 1, n), combine))
+        done += step
+    return df
 
 
-def _preceding(min_words: int):
-    """Up to a line, as many lines as are needed for ``min_words`` words."""
-    return Window.partitionBy(*KEY).orderBy("upto").rangeBetween(1 - min_words, 0)
+def _stretches(keyed: DataFrame, min_words: int) -> DataFrame:
+    """``start, n, mark, content``: ``n`` passages from word ``start`` on that have the fingerprint ``mark``."""
+    line_words = 1 << max(0, (min_words // 3).bit_length() - 1)
+    df = _with_words(keyed, min_words).withColumn("least", F.col("words"))
+    df = _combined(df, "least", line_words, lambda a, b: F.xxhash64(a, b))
+    df = _combined(df, "least", min_words - line_words + 1, lambda a, b: F.least(a, b))
+    changes = F.filter(F.sequence(F.lit(0), F.size("least") - 1), lambda k: ~F.get("least", k).eqNullSafe(F.get("least", k - 1)))
+    df = df.withColumn("starts", changes)
 
+    def stretch(start: Column, k: Column) -> Column:
+        n = F.coalesce(F.get("starts", k + 1), F.size("least")) - start
+        content = F.xxhash64(F.slice("words", start + 1, n + (min_words - 1)))
+        return F.struct(start.alias("start"), n.alias("n"), F.get("least", start).alias("mark"), content.alias("content"))
 
-def _fingerprints(lines: DataFrame, min_words: int) -> DataFrame:
-    """The line with the smallest hash of every full stretch, each once."""
-    ahead = _following(min_words)
-    chosen = lines.select(*KEY, F.min(F.struct("line", "line_no")).over(ahead).alias("least"), F.sum("n").over(ahead).alias("words"))
-    return chosen.where(F.col("words") >= min_words).select(*KEY, F.col("least.line").alias("line"), F.col("least.line_no").alias("line_no")).distinct()
+    # never empty; without "outer", Spark would also test the array for that, which repeats all steps above
+    return df.select(*KEY, F.transform("starts", stretch).alias("found")).select(*KEY, F.inline_outer("found"))
 
 
-def _sharing_documents(fingerprints: DataFrame) -> DataFrame:
-    """Documents with a fingerprint that stands in more than one place."""
-    shared = fingerprints.groupBy("line").agg(F.count("*").alias("places")).where("places > 1").select("line")
-    return fingerprints.join(shared, "line").select(KEY).distinct()
+def _with_shared_mark(stretches: DataFrame, min_words: int) -> DataFrame:
+    """Those whose fingerprint stands in another stretch too, or that are long enough to repeat themselves."""
+    marks = stretches.groupBy("mark").agg(F.count("*").alias("places"), F.max("n").alias("longest"))
+    return stretches.join(marks.where((F.col("places") > 1) | (F.col("longest") > min_words)).select("mark"), "mark", "left_semi")
 
 
-def _passages(lines: DataFrame, min_words: int) -> DataFrame:
-    """The shortest passages that begin or end at each line: their hash and the lines they span."""
+def _with_repeated(places: DataFrame, by: str, min_words: int) -> DataFrame:
+    """Adds ``repeated``: whether what ``by`` names also stands earlier, without an overlap."""
+    first = places.groupBy(by).agg(F.min(F.struct(*KEY, "start")).alias("first"))
+    elsewhere = (F.col("id") != F.col("first.id")) | (F.col("text_key") != F.col("first.text_key"))
+    return places.join(first, by).withColumn("repeated", elsewhere | (F.col("start") - F.col("first.start") >= min_words)).drop("first")
+
+
+def _passages(keyed: DataFrame, stretches: DataFrame, min_words: int) -> DataFrame:
+    """``start, content`` of every passage in the given stretches."""
+    wanted = stretches.groupBy(KEY).agg(F.collect_set(F.struct("start", "n")).alias("wanted"))
+    df = _combined(_with_words(keyed.join(wanted, KEY), min_words, "wanted"), "words", min_words, lambda a, b: F.xxhash64(a, b))
+    df = df.select(*KEY, "words", F.explode("wanted").alias("w"))
+    return df.select(*KEY, "w.start", F.posexplode_outer(F.slice("words", F.col("w.start") + 1, F.col("w.n"))).alias("k", "content")).select(
+        *KEY, (F.col("start") + F.col("k")).alias("start"), "content"
+    )
 
-    def passage(frame, way: int) -> Column:
-        held = F.collect_list("line").over(frame)
-        numbers = F.min("line_no").over(frame), F.max("line_no").over(frame)
-        return F.struct(
-            F.xxhash64(held, F.lit(way)).alias("passage"), F.sum("n").over(frame).alias("words"), numbers[0].alias("first"), numbers[1].alias("last")
-        )
 
-    both = lines.select(*KEY, passage(_following(min_words), 0).alias("on"), passage(_preceding(min_words), 1).alias("back"))
-    each = both.select(*KEY, F.explode(F.array("on", "back")).alias("p")).select(*KEY, "p.*")
-    return each.where(F.col("words") >= min_words).drop("words")
+def repeated_words(docs: DataFrame, min_words: int = 50) -> DataFrame:
+    """``id, text_key, start, stop``: runs of words, numbered from 0, that repeat earlier ones. They may overlap."""
+    keyed = _keyed(docs)
+    shared = saved(_with_shared_mark(saved(_stretches(keyed, min_words), "stretches"), min_words), "shared-stretches")
+    judged = saved(_with_repeated(shared, "content", min_words), "judged-stretches")
+    unlike = _with_shared_mark(judged.where("not repeated"), min_words)
+    passages = _with_repeated(saved(_passages(keyed, unlike, min_words), "passages"), "content", min_words)
+    runs = judged.where("repeated").select(*KEY, "start", "n").union(passages.where("repeated").select(*KEY, "start", F.lit(1)))
+    return runs.select(*KEY, "start", (F.col("start") + F.col("n") + (min_words - 1)).alias("stop"))
 
 
-def repeated_lines(docs: DataFrame, min_words: int = 50) -> DataFrame:
-    """``id, text_key, removed``: for documents that repeat a passage, the numbers (from 0) of its lines, ascending."""
-    lines = saved(_lines(_keyed(docs)), "lines")
-    sharing = _sharing_documents(_fingerprints(lines, min_words))
-    passages = saved(_passages(lines.join(sharing, KEY, "left_semi"), min_words), "passages")
-    place = F.struct(*KEY, "first")
-    earliest = passages.groupBy("passage").agg(F.min(place).alias("earliest"), F.count("*").alias("places")).where("places > 1").drop("places")
-    later = passages.join(earliest, "passage").where(place > F.col("earliest"))
-    removed = later.select(*KEY, F.explode(F.sequence("first", "last")).alias("line_no")).distinct()
-    return removed.groupBy(KEY).agg(F.array_sort(F.collect_list("line_no")).alias("removed"))
+def _kept_words(runs: DataFrame) -> DataFrame:
+    """``kept, rest, n_removed`` per document: the runs of words between removed ones, and the first word after them all."""
+    before = F.max("stop").over(Window.partitionBy(*KEY).orderBy("start").rowsBetween(Window.unboundedPreceding, -1))
+    gaps = runs.withColumn("before", F.coalesce(before, F.lit(0)))
+    gap = F.when(F.col("start") > F.col("before"), F.struct(F.col("before").alias("start"), (F.col("start") - F.col("before")).alias("n")))
+    per_document = gaps.groupBy(KEY).agg(F.array_sort(F.collect_list(gap)).alias("kept"), F.max("stop").alias("rest"), F.sum(gap["n"]).alias("n_kept"))
+    return per_document.select(*KEY, "kept", "rest", (F.col("rest") - F.coalesce("n_kept", F.lit(0))).alias("n_removed"))
 
 
 def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
-    """Per row ``doc_id, text, n_lines, n_removed, removed_lines``, where ``text`` lacks the lines of repeated passages.
+    """Per row ``doc_id, text, n_removed``, where ``text`` lacks the ``n_removed`` words of repeated passages.
 
-    Lines are equal when they are equal without white space around them; blank lines separate
-    nothing, and those inside a removed passage go with it. "Earlier" goes by ``doc_id``, then by a
-    hash of the text, then by place. A null text becomes an empty one. Rows without an id come
-    first; rows equal in id and text count as one document and get the same result.
+    A word goes if it lies in ``min_words`` consecutive words that also stand earlier: in an earlier document, or in
+    the same one without an overlap. White space does not matter for this, and what follows a removed word
+    goes with it. "Earlier" goes by ``doc_id``, then by a hash of the text, then by place. A null text becomes an
+    empty one. Rows without an id come first; rows equal in id and text count as one document and get the same
+    result. A text must fit in a task's memory about ten times.
     """
-    joined = _keyed(docs).join(repeated_lines(docs, min_words), KEY, "left")
-    joined = joined.withColumn("removed", F.coalesce("removed", F.array().cast("array<int>")))
-    lines = F.split("text", "\n")
-    kept = F.filter(lines, lambda _, k: ~F.array_contains("removed", k))
+    joined = _keyed(docs).join(_kept_words(saved(repeated_words(docs, min_words), "repeated-words")), KEY, "left")
+    words = F.regexp_extract_all("text", F.lit(f"[^{WHITE}]+[{WHITE}]*"), F.lit(0))
+    joined = joined.withColumn("words", F.when(F.col("rest").isNotNull(), words))
+    runs = F.transform("kept", lambda run: F.array_join(F.slice("words", run["start"] + 1, run["n"]), ""))
+    after = F.array_join(F.slice("words", F.col("rest") + 1, F.size("words")), "")
     return joined.select(
         "doc_id",
-        F.when(F.size("removed") > 0, F.array_join(kept, "\n")).otherwise(F.col("text")).alias("text"),
-        F.size(lines).alias("n_lines"),
-        F.size("removed").alias("n_removed"),
-        F.col("removed").alias("removed_lines"),
+        F.when(F.col("rest").isNull(), F.col("text")).otherwise(F.concat(F.array_join(runs, ""), after)).alias("text"),
+        F.coalesce("n_removed", F.lit(0)).cast("long").alias("n_removed"),
     )

@@ -110,37 +110,45 @@ def test_near_copy_without_an_id_links_its_group(make_docs):
     assert sorted((r.doc_id or 0, r.component_id, r.kept) for r in rows) == [(0, 1, False), (1, 1, True), (9, 1, False)]
 
 
-def repeated_line_numbers(docs, min_words):
-    """Lines of every shortest passage that also stands earlier."""
-    passages = []
+def without_repeated_windows(docs, width):
+    """The words of each document that lie in no window which also stands earlier, without an overlap."""
+    first, kept = {}, {}
     for doc_id, text in docs:
-        lines = [(k, line.strip()) for k, line in enumerate(text.split("\n")) if line.strip()]
-        for at in range(len(lines)):
-            for way, spans in ((0, [lines[at:end] for end in range(at + 1, len(lines) + 1)]), (1, [lines[begin : at + 1] for begin in range(at, -1, -1)])):
-                full = next((s for s in spans if sum(len(line.split()) for _, line in s) >= min_words), None)
-                if full:
-                    passages.append(((way, *(line for _, line in full)), (doc_id, full[0][0]), full[-1][0]))
-    first = {}
-    for key, place, _ in passages:
-        first[key] = min(first.get(key, place), place)
-    removed = defaultdict(set)
-    for key, (doc_id, begin), end in passages:
-        if (doc_id, begin) > first[key]:
-            removed[doc_id] |= set(range(begin, end + 1))
-    return {doc_id: sorted(numbers) for doc_id, numbers in removed.items()}
-
-
-def test_repeated_passages(make_docs):
-    rng = random.Random(3)
-    lines = ["a b c", "d e f g", "h", "i j k l m", "", " n o ", "p q r s t u v w"]
-    docs = [(k, "\n".join(rng.choices(lines, k=rng.randint(0, 12)))) for k in range(80)]
-    expected = repeated_line_numbers(docs, 10)
-    for row in remove_repeated_passages(make_docs(docs), 10).collect():
-        removed = expected.get(row.doc_id, [])
-        kept = [line for k, line in enumerate(docs[row.doc_id][1].split("\n")) if k not in removed]
-        assert (row.removed_lines, row.text) == (removed, "\n".join(kept))
-    odd = remove_repeated_passages(make_docs([*enumerate(ODD_TEXTS), (None, "word " * 3000)])).collect()
-    assert {r.doc_id: r.n_removed for r in odd if r.n_removed} == {ODD_TEXTS.index("word " * 3000): 1}
+        found = words(text)
+        gone = set()
+        for at in range(len(found) - width + 1):
+            source, place = first.setdefault(tuple(found[at : at + width]), (doc_id, at))
+            if source != doc_id or at - place >= width:
+                gone |= set(range(at, at + width))
+        kept[doc_id] = [word for k, word in enumerate(found) if k not in gone]
+    return kept
+
+
+@pytest.mark.parametrize("width", [1, 7, 10])
+def test_repeated_passages(make_docs, width):
+    rng = random.Random(width)
+    parts = [" ".join(rng.choices("abcdefgh", k=rng.randint(1, 25))) for _ in range(30)] + ["a a a a", "a b a b a b", "x " * 40]
+    docs = [(k, "".join(rng.choice(parts) + rng.choice([" ", "\n", "\t\n "]) for _ in range(rng.randint(0, 8)))) for k in range(150)]
+    docs += [(150 + k, docs[k % 3][1]) for k in range(30)]
+    expected = without_repeated_windows(docs, width)
+    rows = remove_repeated_passages(make_docs(docs), width).collect()
+    assert {r.doc_id: words(r.text) for r in rows} == expected
+    assert all(r.n_removed == len(words(docs[r.doc_id][1])) - len(expected[r.doc_id]) for r in rows)
+    assert all(r.text == docs[r.doc_id][1] for r in rows if not r.n_removed)
+
+
+def test_passage_inside_a_line(make_docs):
+    some = lambda name, n: " ".join(f"{name}{k}" for k in range(n))
+    docs = [(1, f"{some('a', 90)} {some('s', 200)} {some('b', 70)}"), (2, f"{some('c', 33)} {some('s', 200)} {some('d', 44)}"), (3, f"{some('e', 9)} {some('s', 49)}")]
+    rows = {r.doc_id: (r.text, r.n_removed) for r in remove_repeated_passages(make_docs(docs)).collect()}
+    assert rows == {1: (docs[0][1], 0), 2: (f"{some('c', 33)} {some('d', 44)}", 200), 3: (docs[2][1], 0)}
+
+
+def test_repeated_passages_of_odd_rows(make_docs):
+    rows = remove_repeated_passages(make_docs([*enumerate(ODD_TEXTS), (None, "word " * 3000), (None, "word " * 3000)])).collect()
+    long = ODD_TEXTS.index("word " * 3000)
+    assert sorted((-1 if r.doc_id is None else r.doc_id, r.n_removed) for r in rows if r.n_removed) == [(-1, 2950), (-1, 2950), (long, 3000)]
+    assert all(r.text == (ODD_TEXTS[r.doc_id] or "") for r in rows if not r.n_removed)
     assert remove_repeated_passages(make_docs([])).count() == 0
 
 
