@@ -38,37 +38,44 @@ def _keyed(docs: DataFrame) -> DataFrame:
 
 def _with_words(keyed: DataFrame, min_words: int, *others: str) -> DataFrame:
     """Hashes of the words of all texts that have ``min_words`` or more."""
-    found = F.filter(F.split("text", f"[{WHITE}]+"), lambda word: word != "")
-    return keyed.select(*KEY, *others, F.transform(found, lambda word: F.xxhash64(word)).alias("words")).where(F.size("words") >= min_words)
+    trimmed = keyed.withColumn("text", F.trim("text", F.lit(" \t\n\v\f\r"))).where("text <> ''")
+    found = F.split("text", f"[{WHITE}]+")
+    return trimmed.select(*KEY, *others, F.transform(found, lambda word: F.xxhash64(word)).alias("words")).where(F.size("words") >= min_words)
 
 
-def _combined(df: DataFrame, column: str, length: int, combine: Callable[[Column, Column], Column]) -> DataFrame:
-    """Replaces an array by one value for every ``length`` neighbours, doubling the neighbours that a value stands for."""
-    done = 1
+def _combined(df: DataFrame, column: str, length: int, combine: Callable[..., Column], done: int = 1) -> DataFrame:
+    """Replaces an array, whose values stand for ``done`` neighbours each, by one value for every ``length`` neighbours.
+
+    Each step combines up to four values of the last.
+    """
     while done < length:
-        step = min(done, length - done)
-        n = F.size(column) - step
-        df = df.withColumn(column, F.zip_with(F.slice(column, 1, n), F.slice(column, step + 1, n), combine))
-        done += step
+        reach = min(4 * done, length)
+        steps = sorted({min(k * done, reach - done) for k in (1, 2, 3)})
+        joined = F.transform(column, lambda value, k: combine(value, *(F.get(column, k + step) for step in steps)))
+        df = df.withColumn(column, F.slice(joined, 1, F.size(column) - (reach - done)))
+        done = reach
     return df
 
 
 def _stretches(keyed: DataFrame, min_words: int) -> DataFrame:
     """``start, n, mark, content``: ``n`` passages from word ``start`` on that have the fingerprint ``mark``."""
     line_words = 1 << max(0, (min_words // 3).bit_length() - 1)
-    df = _with_words(keyed, min_words).withColumn("least", F.col("words"))
-    df = _combined(df, "least", line_words, lambda a, b: F.xxhash64(a, b))
-    df = _combined(df, "least", min_words - line_words + 1, lambda a, b: F.least(a, b))
+    df = _combined(_with_words(keyed, min_words), "words", line_words, F.xxhash64).withColumn("least", F.col("words"))
+    df = _combined(df, "words", min_words, F.xxhash64, line_words)
+    df = _combined(df, "least", min_words - line_words + 1, F.least)
     changes = F.filter(F.sequence(F.lit(0), F.size("least") - 1), lambda k: ~F.get("least", k).eqNullSafe(F.get("least", k - 1)))
     df = df.withColumn("starts", changes)
+    ends = F.transform("starts", lambda start, k: F.struct(start.alias("start"), (F.coalesce(F.get("starts", k + 1), F.size("least")) - start).alias("n")))
 
-    def stretch(start: Column, k: Column) -> Column:
-        n = F.coalesce(F.get("starts", k + 1), F.size("least")) - start
-        content = F.xxhash64(F.slice("words", start + 1, n + (min_words - 1)))
+    def stretch(place: Column) -> Column:
+        start, n = place["start"], place["n"]
+        # the first and the last passage cover all words, unless a text repeats itself for long; then it is compared passage by passage
+        content = F.when(n <= min_words, F.xxhash64(n, F.get("words", start), F.get("words", start + n - 1))).otherwise(F.xxhash64(*KEY, start))
         return F.struct(start.alias("start"), n.alias("n"), F.get("least", start).alias("mark"), content.alias("content"))
 
+    df = df.withColumn("places", ends).select(*KEY, F.transform("places", stretch).alias("found"))
     # never empty; without "outer", Spark would also test the array for that, which repeats all steps above
-    return df.select(*KEY, F.transform("starts", stretch).alias("found")).select(*KEY, F.inline_outer("found"))
+    return df.select(*KEY, F.inline_outer("found"))
 
 
 def _with_shared_mark(stretches: DataFrame, min_words: int) -> DataFrame:
@@ -87,11 +94,10 @@ def _with_repeated(places: DataFrame, by: str, min_words: int) -> DataFrame:
 def _passages(keyed: DataFrame, stretches: DataFrame, min_words: int) -> DataFrame:
     """``start, content`` of every passage in the given stretches."""
     wanted = stretches.groupBy(KEY).agg(F.collect_set(F.struct("start", "n")).alias("wanted"))
-    df = _combined(_with_words(keyed.join(wanted, KEY), min_words, "wanted"), "words", min_words, lambda a, b: F.xxhash64(a, b))
-    df = df.select(*KEY, "words", F.explode("wanted").alias("w"))
-    return df.select(*KEY, "w.start", F.posexplode_outer(F.slice("words", F.col("w.start") + 1, F.col("w.n"))).alias("k", "content")).select(
-        *KEY, (F.col("start") + F.col("k")).alias("start"), "content"
-    )
+    df = _combined(_with_words(keyed.join(wanted, KEY), min_words, "wanted"), "words", min_words, F.xxhash64)
+    numbers = F.flatten(F.transform("wanted", lambda w: F.sequence(w["start"], w["start"] + w["n"] - 1)))
+    found = F.transform(numbers, lambda k: F.struct(k.alias("start"), F.get("words", k).alias("content")))
+    return df.select(*KEY, found.alias("found")).select(*KEY, F.inline_outer("found"))
 
 
 def repeated_words(docs: DataFrame, min_words: int = 50) -> DataFrame:
@@ -126,7 +132,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     joined = _keyed(docs).join(_kept_words(saved(repeated_words(docs, min_words), "repeated-words")), KEY, "left")
     words = F.regexp_extract_all("text", F.lit(f"[^{WHITE}]+[{WHITE}]*"), F.lit(0))
     joined = joined.withColumn("words", F.when(F.col("rest").isNotNull(), words))
-    runs = F.transform("kept", lambda run: F.array_join(F.slice("words", run["start"] + 1, run["n"]), ""))
+    runs = F.transform("kept", lambda run: F.array_join(F.transform(F.sequence(run["start"], run["start"] + run["n"] - 1), lambda k: F.get("words", k)), ""))
     after = F.array_join(F.slice("words", F.col("rest") + 1, F.size("words")), "")
     return joined.select(
         "doc_id",
