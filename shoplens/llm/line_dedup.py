@@ -97,6 +97,8 @@ def _passages(keyed: DataFrame, stretches: DataFrame, min_words: int) -> DataFra
     df = _combined(_with_words(keyed.join(wanted, KEY), min_words, "wanted"), "words", min_words, F.xxhash64)
     numbers = F.flatten(F.transform("wanted", lambda w: F.sequence(w["start"], w["start"] + w["n"] - 1)))
     found = F.transform(numbers, lambda k: F.struct(k.alias("start"), F.get("words", k).alias("content")))
+    # were the hashes named only once, Spark would compute all of them again for every passage
+    found = F.when(F.size("words") > 0, found)
     return df.select(*KEY, found.alias("found")).select(*KEY, F.inline_outer("found"))
 
 
