@@ -49,6 +49,16 @@ def test_any_split_and_order_gives_the_final_sessions(spark, scratch_dir):
     assert_same_rows([(str(r),) for r in stored.collect()], [(str(r),) for r in final_sessions(rows).select(stored.columns).collect()])
 
 
+def test_whole_sessions_are_shuffled_once(spark):
+    stored = spark.createDataFrame([session("a", 1, 2), session("b", 1, 2), session("c", 1, 2)], schemas.SESSIONS)
+    delivery = spark.createDataFrame([session("a", 1, 3, day=1), session("b", 1, 3, pageviews=5), session("b", 1, 3, pageviews=5), session("c", 1, 1)], schemas.SESSIONS)
+    moves = [(DAY, "a", 1, False), (DAY + dt.timedelta(1), "a", 1, True), (DAY, "b", 1, True)]
+    moves = spark.createDataFrame(moves, "session_date date, fullVisitorId string, visitId long, comes boolean")
+    merged = session_store.changed_days(stored, delivery, moves, {DAY: 3, DAY + dt.timedelta(1): 10**6})
+    assert merged._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert sorted((r.fullVisitorId, r.session_date.day, r.totals.pageviews) for r in merged.collect()) == [("a", 2, 1), ("b", 1, 5), ("c", 1, 1)]
+
+
 def test_a_stopped_merge_leaves_the_store_as_it_was(spark, scratch_dir, monkeypatch):
     store = f"{scratch_dir}/store"
     rows = lambda *found: spark.createDataFrame(found, schemas.SESSIONS)
