@@ -12,6 +12,7 @@ import os
 from array import array
 from collections.abc import Callable
 from functools import lru_cache
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -19,8 +20,8 @@ import pyarrow as pa
 
 from shoplens.llm.words import flat_text
 
-#: A worker remembers at most this many pieces between batches, then starts anew.
-REMEMBERED = 600_000
+#: A worker remembers at most this many pieces between batches, about 30 MB.
+REMEMBERED = 150_000
 
 _WHITE = np.zeros(256, bool)
 _WHITE[[9, 10, 11, 12, 13, 32]] = True
@@ -64,18 +65,21 @@ def cut(column: pa.Array) -> Pieces:
 
 
 class Remembered:
-    """Answers for distinct pieces, kept between the batches of a worker."""
+    """Answers for distinct pieces, kept between the batches of a worker.
+
+    When there are too many, the half that came first stays, since common pieces come early.
+    """
 
     def __init__(self, answer: Callable[[list[str]], list]):
         self.answer, self.known = answer, {}
 
     def __call__(self, pieces: list[str]) -> list:
         new = [p for p in pieces if p not in self.known]
-        if len(self.known) + len(new) > REMEMBERED:
-            self.known.clear()
-            new = pieces
         self.known.update(zip(new, self.answer(new)))
-        return list(map(self.known.__getitem__, pieces))
+        answers = list(map(self.known.__getitem__, pieces))
+        if len(self.known) > REMEMBERED:
+            self.known = dict(islice(self.known.items(), REMEMBERED // 2))
+        return answers
 
 
 @lru_cache(maxsize=4)

@@ -13,6 +13,7 @@ from corpus_fixtures import make_docs, tokenizer_dir
 from odd_texts import ODD_TEXTS
 from tokenizers import Tokenizer
 
+from shoplens.llm import pieces
 from shoplens.llm.bpe import bpe_round_trip, byte_bpe
 from shoplens.llm.packing import Plan, pack_documents, plan_packing, reduce_by_dominance
 from shoplens.llm.token_counts import token_counts
@@ -30,6 +31,16 @@ def random_texts(n):
     return ["".join(rng.choices(parts, k=rng.randint(1, 30))) for _ in range(n)]
 
 
+def test_few_pieces_are_remembered(monkeypatch):
+    monkeypatch.setattr(pieces, "REMEMBERED", 10)
+    asked = []
+    lengths = pieces.Remembered(lambda new: asked.extend(new) or list(map(len, new)))
+    for batch in (["the", "of"], ["x" * n for n in range(25)], ["of", "the", "x" * 24]):
+        assert lengths(batch) == list(map(len, batch))
+        assert len(lengths.known) <= 10
+    assert asked.count("the") == asked.count("of") == 1
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_token_files_hold_the_library_ids_in_order(make_docs, tokenizer_dir, name):
     path = f"{tokenizer_dir}/{name}"
