@@ -1,8 +1,8 @@
 """Removes passages that repeat earlier ones, by winnowing over line hashes.
 
 Passages begin and end anywhere in a text's own lines, so texts are wrapped anew: at every word begins
-a line of a few words, with a hash. A passage of ``min_words`` words gives up its smallest line hash
-as its fingerprint. Equal passages have the same one, while most lines are no fingerprint.
+a line of a few words. Of the lines in a passage of ``min_words`` words, the first whose first word has the smallest
+hash is its fingerprint. Equal passages have the same one, while most lines are no fingerprint.
 
 Neighbouring passages with one fingerprint form a stretch. Places that share a fingerprint are matched in two steps:
 
@@ -16,8 +16,6 @@ All words of repeated passages are removed; the first place of a passage stays.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,52 +34,47 @@ def _keyed(docs: DataFrame) -> DataFrame:
     return docs.select(doc_id.alias("doc_id"), F.coalesce(doc_id, F.lit(-(1 << 63))).alias("id"), F.xxhash64(text).alias("text_key"), text.alias("text"))
 
 
-def _with_words(keyed: DataFrame, min_words: int, *others: str) -> DataFrame:
-    """Hashes of the words of all texts that have ``min_words`` or more."""
+def _with_words(keyed: DataFrame, *others: str) -> DataFrame:
+    """Hashes of the words of all texts that have any."""
     trimmed = keyed.withColumn("text", F.trim("text", F.lit(" \t\n\v\f\r"))).where("text <> ''")
-    found = F.split("text", f"[{WHITE}]+")
-    return trimmed.select(*KEY, *others, F.transform(found, lambda word: F.xxhash64(word)).alias("words")).where(F.size("words") >= min_words)
-
+    return trimmed.select(*KEY, *others, F.transform(F.split("text", f"[{WHITE}]+"), lambda word: F.xxhash64(word)).alias("words"))
 
-def _combined(df: DataFrame, column: str, length: int, combine: Callable[..., Column], done: int = 1) -> DataFrame:
-    """Replaces an array, whose values stand for ``done`` neighbours each, by one value for every ``length`` neighbours.
 
-    Each step combines up to four values of the last.
-    """
-    while done < length:
-        reach = min(4 * done, length)
-        steps = sorted({min(k * done, reach - done) for k in (1, 2, 3)})
-        joined = F.transform(column, lambda value, k: combine(value, *(F.get(column, k + step) for step in steps)))
-        df = df.withColumn(column, F.slice(joined, 1, F.size(column) - (reach - done)))
-        done = reach
-    return df
+def _words_from(start: Column | int, n: Column | int) -> Column:
+    """``n`` word hashes from number ``start`` on, fewer at the text's end."""
+    return F.slice("words", F.lit(start) + 1, F.lit(n))
 
 
 def _stretches(keyed: DataFrame, min_words: int) -> DataFrame:
-    """``start, n, mark, content``: ``n`` passages from word ``start`` on that have the fingerprint ``mark``."""
-    line_words = 1 << max(0, (min_words // 3).bit_length() - 1)
-    df = _combined(_with_words(keyed, min_words), "words", line_words, F.xxhash64).withColumn("least", F.col("words"))
-    df = _combined(df, "words", min_words, F.xxhash64, line_words)
-    df = _combined(df, "least", min_words - line_words + 1, F.least)
-    changes = F.filter(F.sequence(F.lit(0), F.size("least") - 1), lambda k: ~F.get("least", k).eqNullSafe(F.get("least", k - 1)))
-    df = df.withColumn("starts", changes)
-    ends = F.transform("starts", lambda start, k: F.struct(start.alias("start"), (F.coalesce(F.get("starts", k + 1), F.size("least")) - start).alias("n")))
-
-    def stretch(place: Column) -> Column:
-        start, n = place["start"], place["n"]
-        # the first and the last passage cover all words, unless a text repeats itself for long; then it is compared passage by passage
-        content = F.when(n <= min_words, F.xxhash64(n, F.get("words", start), F.get("words", start + n - 1))).otherwise(F.xxhash64(*KEY, start))
-        return F.struct(start.alias("start"), n.alias("n"), F.get("least", start).alias("mark"), content.alias("content"))
+    """``start, n, mark, content``: ``n`` passages from word ``start`` on that have the fingerprint ``mark``.
 
-    df = df.withColumn("places", ends).select(*KEY, F.transform("places", stretch).alias("found"))
-    # never empty; without "outer", Spark would also test the array for that, which repeats all steps above
-    return df.select(*KEY, F.inline_outer("found"))
-
-
-def _with_shared_mark(stretches: DataFrame, min_words: int) -> DataFrame:
-    """Those whose fingerprint stands in another stretch too, or that are long enough to repeat themselves."""
-    marks = stretches.groupBy("mark").agg(F.count("*").alias("places"), F.max("n").alias("longest"))
-    return stretches.join(marks.where((F.col("places") > 1) | (F.col("longest") > min_words)).select("mark"), "mark", "left_semi")
+    Words become rows before they are compared, since Spark compiles expressions on rows but interprets functions on arrays.
+    """
+    line_words = 1 << max(0, (min_words // 3).bit_length() - 1)
+    lines = min_words - line_words + 1
+    last = F.size("words") - min_words
+    start = F.col("start")
+    # short texts go after this; tested before, or without "outer", all texts would be cut into words twice
+    df = _with_words(keyed).select(*KEY, "words", F.explode_outer(F.when(last >= 0, F.sequence(F.lit(0), last))).alias("start"))
+    # a passage chooses another line than the one before it if that one's line has just left, or if the new line is less than all others
+    both = _words_from(start - 1, lines + 1)
+    ends = F.array_min(both).isin(F.get("words", start - 1), F.get("words", start + (lines - 1)))
+    df = df.where(start.isNotNull() & F.when(start == 0, True).otherwise(ends & F.array_position(both, F.array_min(both)).isin(1, lines + 1)))
+    df = df.withColumn("least", F.array_min(_words_from(start, lines)))
+    df = df.withColumn("line", start + F.array_position(_words_from(start, lines), F.col("least")).cast("int") - 1)
+    # how many more passages choose it, by halving: those until a lesser line comes
+    df = df.withColumn("more", F.lit(0))
+    for step in (1 << k for k in reversed(range(lines.bit_length()))):
+        df = df.withColumn("more", F.col("more") + F.when(F.array_min(_words_from(start + lines + F.col("more"), step)) >= F.col("least"), step).otherwise(0))
+    df = df.withColumn("n", F.least("more", F.col("line") - start, last - start) + 1)
+    mark, content = _words_from(F.col("line"), line_words), _words_from(start, F.col("n") + (min_words - 1))
+    return df.select(*KEY, "start", "n", F.xxhash64(mark).alias("mark"), F.xxhash64(content).alias("content"))
+
+
+def _with_shared_mark(stretches: DataFrame) -> DataFrame:
+    """Those whose fingerprint stands in another stretch too."""
+    marks = stretches.groupBy("mark").agg(F.count("*").alias("places"))
+    return stretches.join(marks.where("places > 1").select("mark"), "mark", "left_semi")
 
 
 def _with_repeated(places: DataFrame, by: str, min_words: int) -> DataFrame:
@@ -94,20 +87,17 @@ def _with_repeated(places: DataFrame, by: str, min_words: int) -> DataFrame:
 def _passages(keyed: DataFrame, stretches: DataFrame, min_words: int) -> DataFrame:
     """``start, content`` of every passage in the given stretches."""
     wanted = stretches.groupBy(KEY).agg(F.collect_set(F.struct("start", "n")).alias("wanted"))
-    df = _combined(_with_words(keyed.join(wanted, KEY), min_words, "wanted"), "words", min_words, F.xxhash64)
     numbers = F.flatten(F.transform("wanted", lambda w: F.sequence(w["start"], w["start"] + w["n"] - 1)))
-    found = F.transform(numbers, lambda k: F.struct(k.alias("start"), F.get("words", k).alias("content")))
-    # were the hashes named only once, Spark would compute all of them again for every passage
-    found = F.when(F.size("words") > 0, found)
-    return df.select(*KEY, found.alias("found")).select(*KEY, F.inline_outer("found"))
+    df = _with_words(keyed.join(wanted, KEY), "wanted").select(*KEY, "words", F.explode_outer(numbers).alias("start"))
+    return df.select(*KEY, "start", F.xxhash64(_words_from(F.col("start"), min_words)).alias("content"))
 
 
 def repeated_words(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """``id, text_key, start, stop``: runs of words, numbered from 0, that repeat earlier ones. They may overlap."""
     keyed = _keyed(docs)
-    shared = saved(_with_shared_mark(saved(_stretches(keyed, min_words), "stretches"), min_words), "shared-stretches")
+    shared = saved(_with_shared_mark(saved(_stretches(keyed, min_words), "stretches")), "shared-stretches")
     judged = saved(_with_repeated(shared, "content", min_words), "judged-stretches")
-    unlike = _with_shared_mark(judged.where("not repeated"), min_words)
+    unlike = _with_shared_mark(judged.where("not repeated"))
     passages = _with_repeated(saved(_passages(keyed, unlike, min_words), "passages"), "content", min_words)
     runs = judged.where("repeated").select(*KEY, "start", "n").union(passages.where("repeated").select(*KEY, "start", F.lit(1)))
     return runs.select(*KEY, "start", (F.col("start") + F.col("n") + (min_words - 1)).alias("stop"))

@@ -15,6 +15,7 @@ from corpus_fixtures import make_docs
 from odd_texts import ODD_TEXTS
 from pyspark.sql import functions as F
 
+from shoplens.llm import line_dedup
 from shoplens.llm.components import connected_components
 from shoplens.llm.exact_dedup import exact_duplicates, golomb_decode, golomb_encode
 from shoplens.llm.language import learn_languages, predict_language
@@ -144,6 +145,13 @@ def test_passage_inside_a_line(make_docs):
     assert rows == {1: (docs[0][1], 0), 2: (f"{some('c', 33)} {some('d', 44)}", 200), 3: (docs[2][1], 0)}
 
 
+def test_passages_are_compared_in_compiled_code(make_docs, capsys):
+    """Only hashing single words may use a function on arrays, which Spark interprets, and each text is cut into words once."""
+    line_dedup._stretches(line_dedup._keyed(make_docs([(1, "a b")])), 50).explain()
+    plan = capsys.readouterr().out
+    assert (plan.count("transform("), plan.count("filter("), plan.count("split(")) == (1, 0, 1)
+
+
 def test_repeated_passages_of_odd_rows(make_docs):
     rows = remove_repeated_passages(make_docs([*enumerate(ODD_TEXTS), (None, "word " * 3000), (None, "word " * 3000)])).collect()
     long = ODD_TEXTS.index("word " * 3000)
