@@ -8,6 +8,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from corpus_fixtures import make_docs, tokenizer_dir
 from odd_texts import ODD_TEXTS
@@ -41,6 +42,26 @@ def test_few_pieces_are_remembered(monkeypatch):
     assert asked.count("the") == asked.count("of") == 1
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+@pytest.mark.parametrize("bits", [3, 19])
+def test_token_table_gives_the_library_ids(monkeypatch, tokenizer_dir, name, bits):
+    monkeypatch.setattr(pieces, "TABLE_BITS", bits)
+    path, asked = f"{tokenizer_dir}/{name}", []
+    tokenizer, encode = Tokenizer.from_file(path), pieces._encoder(path)
+    table = pieces.TokenTable(lambda new: asked.extend(new) or encode(new))
+    texts = ["Été, the ÿÀß×÷ of\0 a\0\0", " the" * 9 + " fifteenletters sixteen-letters.", *random_texts(300), *filter(None, ODD_TEXTS)]
+    for text in texts + texts:
+        data = np.frombuffer(text.encode(), np.uint8)
+        ids, begin = table(data, pieces.piece_starts(data, np.array([0, len(data)])))
+        assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
+        assert begin[-1] == len(ids)
+    assert bits == 3 or asked.count(" the") == 1
+
+
+def test_words_with_accents_end_before_stops():
+    assert pieces.cut(pa.array(["été, été. à×, à"])).distinct == ["été", ",", " été", ".", " à×,", " à"]
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_token_files_hold_the_library_ids_in_order(make_docs, tokenizer_dir, name):
     path = f"{tokenizer_dir}/{name}"
